@@ -1,9 +1,8 @@
 """The scorecard's logistic regression and scoring.
 
-The fit is Spark MLlib's ``GeneralizedLinearRegression`` (binomial family,
-logit link, no penalty), which runs iteratively reweighted least squares as
-distributed aggregates and reports Wald standard errors, z values and
-p-values. Before fitting, rows are collapsed to distinct WoE patterns per
+The fit is Newton-Raphson on the binomial likelihood (no penalty), each
+iteration one distributed aggregate, with Wald standard errors, z values and
+p-values at the optimum. Before fitting, rows are collapsed to distinct WoE patterns per
 label with a row-count weight: WoE columns take only a few values each, so the
 table each iteration scans shrinks by orders of magnitude while the maximum
 likelihood estimate and its standard errors stay the same as for the raw rows.
@@ -17,8 +16,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,33 +36,25 @@ def collapse_patterns(woe: DataFrame, features: list[str], label: str) -> DataFr
     return woe.groupBy(*[_q(f) for f in features], _q(label)).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def check_design(patterns: DataFrame, features: list[str]) -> None:
-    """Fail, naming the columns, when a feature is constant or the features
-    are collinear (with the intercept). One aggregate pass over the patterns."""
-    k = len(features)
-    exprs = [F.sum("_w").alias("n")]
-    exprs += [F.sum(F.col("_w") * _q(f)).alias(f"s{i}") for i, f in enumerate(features)]
-    exprs += [
-        F.sum(F.col("_w") * _q(a) * _q(b)).alias(f"p{i}_{j}")
-        for i, a in enumerate(features) for j, b in enumerate(features) if j >= i
-    ]
-    row = patterns.agg(*exprs).collect()[0]
-    n = float(row["n"])
-    mean = np.array([row[f"s{i}"] / n for i in range(k)])
-    cov = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
-    scale = np.maximum(np.abs(np.diag(cov)), 0.0)
-    constant = [features[i] for i in range(k) if scale[i] <= 1e-12 * max(1.0, mean[i] ** 2)]
+def _gram_checks(h: np.ndarray, features: list[str]) -> None:
+    """Fail, naming the columns, when a feature is constant or the features are
+    collinear with each other and the intercept.
+
+    ``h`` is ``X'WX`` for a constant weight, i.e. a scaled Gram matrix of
+    ``[1, x_1, ..., x_k]``.
+    """
+    n = h[0, 0]
+    mean = h[0, 1:] / n
+    cov = h[1:, 1:] / n - np.outer(mean, mean)
+    var = np.maximum(np.diag(cov), 0.0)
+    constant = [f for f, v, m in zip(features, var, mean) if v <= 1e-12 * max(1.0, m * m)]
     if constant:
         raise ValueError(f"cannot fit the scorecard: constant columns {constant}")
-    d = np.sqrt(scale)
-    corr = cov / np.outer(d, d)
-    vals, vecs = np.linalg.eigh(corr)
+    d = np.sqrt(var)
+    vals, vecs = np.linalg.eigh(cov / np.outer(d, d))
     if vals[0] < 1e-10:
         v = vecs[:, 0]
-        involved = [features[i] for i in range(k) if abs(v[i]) > 1e-6]
+        involved = [features[i] for i in range(len(features)) if abs(v[i]) > 1e-6]
         raise ValueError(f"cannot fit the scorecard: collinear columns {involved}")
 
 
@@ -76,41 +65,87 @@ def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
+def _newton_sums(patterns: DataFrame, features: list[str], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """One aggregate pass: Hessian X'WX, score X'(y - p) and deviance at ``beta``."""
+    k = len(features)
+    xs = [F.lit(1.0)] + [_q(f) for f in features]
+    eta = F.lit(float(beta[0]))
+    for b, f in zip(beta[1:], features):
+        eta = eta + F.lit(float(b)) * _q(f)
+    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    pw = F.col("_w") * mu * (F.lit(1.0) - mu)
+    resid = F.col("_w") * (F.col("_y") - mu)
+    exprs = []
+    for i in range(k + 1):
+        for j in range(i, k + 1):
+            exprs.append(F.sum(pw * xs[i] * xs[j]).alias(f"h{i}_{j}"))
+        exprs.append(F.sum(resid * xs[i]).alias(f"g{i}"))
+    # Deviance with the log-likelihood written through eta, finite for any eta.
+    loglik = F.col("_y") * eta - F.greatest(eta, F.lit(0.0)) - F.log1p(F.exp(-F.abs(eta)))
+    exprs.append(F.sum(F.lit(-2.0) * F.col("_w") * loglik).alias("dev"))
+    row = patterns.agg(*exprs).collect()[0]
+    h = np.zeros((k + 1, k + 1))
+    g = np.zeros(k + 1)
+    for i in range(k + 1):
+        g[i] = row[f"g{i}"]
+        for j in range(i, k + 1):
+            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+    return h, g, float(row["dev"])
+
+
 def fit_logistic(woe: DataFrame, features: list[str], label: str, params: ScorecardParams = DEFAULT_PARAMS) -> pd.DataFrame:
     """Unpenalised maximum-likelihood logistic fit with an intercept.
 
-    Returns ``term, coef, std_err, z, p_value`` with ``const`` first.
-    Raises when the maximum is not finite (the iterations do not settle),
-    or when a column is constant or collinear.
+    Newton-Raphson (iteratively reweighted least squares): every iteration is
+    one aggregate over the collapsed pattern table, giving ``X'WX`` and the
+    score vector; the small ``(k+1) x (k+1)`` system is solved on the driver.
+    Standard errors are ``sqrt(diag((X'WX)^-1))`` at the optimum, ``z = coef /
+    se`` and ``p = 2 (1 - Phi(|z|))``.
+
+    Returns ``term, coef, std_err, z, p_value`` with ``const`` first. Raises,
+    naming the columns, when a column is constant or collinear, or when the
+    likelihood has no finite maximum (separated data: coefficients diverge).
     """
     if not features:
         raise ValueError("cannot fit the scorecard without features")
-    patterns = collapse_patterns(woe, features, label).persist()
+    patterns = collapse_patterns(woe, features, label).withColumnRenamed(label, "_y")
+    patterns = patterns.withColumn("_y", F.col("_y").cast("double")).persist()
     try:
-        check_design(patterns, features)
-        data = VectorAssembler(inputCols=features, outputCol="_x").transform(
-            patterns.select(*[_q(f) for f in features], _q(label).cast("double").alias("_y"), "_w")
-        )
-        glr = GeneralizedLinearRegression(
-            family="binomial", link="logit", featuresCol="_x", labelCol="_y", weightCol="_w",
-            fitIntercept=True, regParam=0.0, maxIter=params.max_iter, tol=max(params.tol, 1e-10),
-        )
-        model = glr.fit(data)
-        summary = model.summary
-        coefs = [float(model.intercept), *[float(c) for c in model.coefficients]]
-        if summary.numIterations >= params.max_iter or not all(math.isfinite(c) for c in coefs):
-            big = [f for f, c in zip(features, coefs[1:]) if not math.isfinite(c) or abs(c) > 20]
+        k = len(features)
+        beta = np.zeros(k + 1)
+        h, g, _ = _newton_sums(patterns, features, beta)
+        _gram_checks(h, features)
+        n, events = h[0, 0] * 4.0, g[0] + h[0, 0] * 2.0  # at beta = 0: w = 1/4, y - mu = y - 1/2
+        if events <= 0 or events >= n:
+            raise ValueError("cannot fit the scorecard: the label has a single class")
+        beta[0] = math.log(events / (n - events))
+        converged = False
+        for _ in range(params.max_iter):
+            h, g, dev = _newton_sums(patterns, features, beta)
+            try:
+                step = np.linalg.solve(h, g)
+            except np.linalg.LinAlgError:
+                step = np.linalg.lstsq(h, g, rcond=None)[0]
+            beta = beta + step
+            if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > params.max_abs_coef:
+                break
+            if np.max(np.abs(step)) <= params.tol * (1.0 + np.max(np.abs(beta))):
+                converged = True
+                break
+        if not converged:
+            big = [f for f, b in zip(features, beta[1:]) if not math.isfinite(b) or abs(b) > 10]
             raise ValueError(
                 f"the likelihood has no finite maximum (separated data) for columns {big or features}"
             )
-        se = list(summary.coefficientStandardErrors)
-        se = [se[-1], *se[:-1]]  # MLlib lists the intercept last
+        h, _, _ = _newton_sums(patterns, features, beta)
+        cov = np.linalg.inv(h)
+        se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     finally:
         patterns.unpersist()
     rows = []
-    for term, c, s in zip([CONST, *features], coefs, se):
+    for term, c, s in zip([CONST, *features], beta, se):
         z = c / s if s > 0 else float("nan")
-        rows.append((term, c, float(s), z, normal_two_sided_p(z)))
+        rows.append((term, float(c), float(s), float(z), normal_two_sided_p(z)))
     return pd.DataFrame(rows, columns=COEF_COLUMNS)
 
 

@@ -44,8 +44,11 @@ class ScorecardParams:
     p_value_threshold: float = 0.05
 
     # Logistic fit.
-    max_iter: int = 100
-    tol: float = 1e-12
+    max_iter: int = 50
+    tol: float = 1e-10
+    # A coefficient beyond this size on a WoE scale means the likelihood keeps
+    # rising without bound (separated data).
+    max_abs_coef: float = 50.0
 
     # Points scaling.
     pdo: float = 20.0

@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each statement reads the raw tables registered as views under their own
+names and must return the same rows as the job of the same name.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
