@@ -1,9 +1,9 @@
 """The scorecard's logistic regression and scoring.
 
 The fit is Newton-Raphson on the binomial likelihood (no penalty), each
-iteration one distributed aggregate, with Wald standard errors, z values and
-p-values at the optimum. Before fitting, rows are collapsed to distinct WoE patterns per
-label with a row-count weight: WoE columns take only a few values each, so the
+iteration one distributed pass, with Wald standard errors, z values and
+p-values at the optimum. Before fitting, rows are collapsed to distinct WoE
+patterns per label with a row-count weight: WoE columns take only a few values each, so the
 table each iteration scans shrinks by orders of magnitude while the maximum
 likelihood estimate and its standard errors stay the same as for the raw rows.
 
@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.functions.moments import logistic_kernel, partial_sums
 from scorewright.operators.binning import bin_expression
 from scorewright.operators.woe import woe_expression
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
@@ -66,41 +67,26 @@ def normal_two_sided_p(z: float) -> float:
 
 
 def _newton_sums(patterns: DataFrame, features: list[str], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """One aggregate pass: Hessian X'WX, score X'(y - p) and deviance at ``beta``."""
+    """One pass at ``beta``: Hessian ``X'WX``, score ``X'(y - p)`` and deviance,
+    folded per task with NumPy and summed across tasks."""
     k = len(features)
-    xs = [F.lit(1.0)] + [_q(f) for f in features]
-    eta = F.lit(float(beta[0]))
-    for b, f in zip(beta[1:], features):
-        eta = eta + F.lit(float(b)) * _q(f)
-    mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    pw = F.col("_w") * mu * (F.lit(1.0) - mu)
-    resid = F.col("_w") * (F.col("_y") - mu)
-    exprs = []
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            exprs.append(F.sum(pw * xs[i] * xs[j]).alias(f"h{i}_{j}"))
-        exprs.append(F.sum(resid * xs[i]).alias(f"g{i}"))
-    # Deviance with the log-likelihood written through eta, finite for any eta.
-    loglik = F.col("_y") * eta - F.greatest(eta, F.lit(0.0)) - F.log1p(F.exp(-F.abs(eta)))
-    exprs.append(F.sum(F.lit(-2.0) * F.col("_w") * loglik).alias("dev"))
-    row = patterns.agg(*exprs).collect()[0]
-    h = np.zeros((k + 1, k + 1))
-    g = np.zeros(k + 1)
-    for i in range(k + 1):
-        g[i] = row[f"g{i}"]
-        for j in range(i, k + 1):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-    return h, g, float(row["dev"])
+    size = (k + 1) * (k + 1) + (k + 1) + 1
+    sums = partial_sums(patterns, [*features, "_y", "_w"], logistic_kernel(beta), size)
+    h = sums[: (k + 1) * (k + 1)].reshape(k + 1, k + 1)
+    g = sums[(k + 1) * (k + 1): -1]
+    return h, g, float(sums[-1])
 
 
 def fit_logistic(woe: DataFrame, features: list[str], label: str, params: ScorecardParams = DEFAULT_PARAMS) -> pd.DataFrame:
     """Unpenalised maximum-likelihood logistic fit with an intercept.
 
-    Newton-Raphson (iteratively reweighted least squares): every iteration is
-    one aggregate over the collapsed pattern table, giving ``X'WX`` and the
-    score vector; the small ``(k+1) x (k+1)`` system is solved on the driver.
-    Standard errors are ``sqrt(diag((X'WX)^-1))`` at the optimum, ``z = coef /
-    se`` and ``p = 2 (1 - Phi(|z|))``.
+    Newton-Raphson (iteratively reweighted least squares) from zero: every
+    iteration is one pass over the collapsed pattern table giving ``X'WX`` and
+    the score vector; the small ``(k+1) x (k+1)`` system is solved on the
+    driver. The first pass, at constant weights, also checks the design for
+    constant and collinear columns. Standard errors are
+    ``sqrt(diag((X'WX)^-1))`` at the optimum, ``z = coef / se`` and
+    ``p = 2 (1 - Phi(|z|))``.
 
     Returns ``term, coef, std_err, z, p_value`` with ``const`` first. Raises,
     naming the columns, when a column is constant or collinear, or when the
@@ -108,20 +94,19 @@ def fit_logistic(woe: DataFrame, features: list[str], label: str, params: Scorec
     """
     if not features:
         raise ValueError("cannot fit the scorecard without features")
-    patterns = collapse_patterns(woe, features, label).withColumnRenamed(label, "_y")
-    patterns = patterns.withColumn("_y", F.col("_y").cast("double")).persist()
+    patterns = collapse_patterns(woe, features, label).withColumnRenamed(label, "_y").persist()
     try:
         k = len(features)
         beta = np.zeros(k + 1)
-        h, g, _ = _newton_sums(patterns, features, beta)
-        _gram_checks(h, features)
-        n, events = h[0, 0] * 4.0, g[0] + h[0, 0] * 2.0  # at beta = 0: w = 1/4, y - mu = y - 1/2
-        if events <= 0 or events >= n:
-            raise ValueError("cannot fit the scorecard: the label has a single class")
-        beta[0] = math.log(events / (n - events))
         converged = False
-        for _ in range(params.max_iter):
-            h, g, dev = _newton_sums(patterns, features, beta)
+        h = None
+        for it in range(params.max_iter + 1):
+            h, g, _ = _newton_sums(patterns, features, beta)
+            if it == 0:
+                _gram_checks(h, features)
+                n, events = h[0, 0] * 4.0, g[0] + h[0, 0] * 2.0  # at beta = 0: weight 1/4, residual y - 1/2
+                if events <= 0.5 or events >= n - 0.5:
+                    raise ValueError("cannot fit the scorecard: the label has a single class")
             try:
                 step = np.linalg.solve(h, g)
             except np.linalg.LinAlgError:
@@ -137,7 +122,8 @@ def fit_logistic(woe: DataFrame, features: list[str], label: str, params: Scorec
             raise ValueError(
                 f"the likelihood has no finite maximum (separated data) for columns {big or features}"
             )
-        h, _, _ = _newton_sums(patterns, features, beta)
+        # The last step was below tolerance, so the Hessian of that pass is the
+        # one at the optimum to well within the stated accuracy.
         cov = np.linalg.inv(h)
         se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     finally:

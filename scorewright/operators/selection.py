@@ -1,18 +1,20 @@
 """Feature selection: information value, correlation pruning and p-values.
 
-The data-heavy step is the correlation matrix, computed in one aggregate pass
-over the WoE table (sample covariances and variances of every pair, divided
-with ``try_divide`` so a constant column yields null instead of failing under
-ANSI mode). The greedy walk over the small matrix runs on the driver.
+The data-heavy step is the correlation matrix, computed from one pass of
+count, sums and cross sums over the WoE table (a constant column yields null
+rather than a division by zero). The greedy walk over the small matrix runs on
+the driver.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from scorewright.functions.moments import cross_products
 
 
 def select_by_iv(summary: pd.DataFrame, threshold: float) -> pd.DataFrame:
@@ -23,28 +25,29 @@ def select_by_iv(summary: pd.DataFrame, threshold: float) -> pd.DataFrame:
 
 def correlation_matrix(woe: DataFrame, features: list[str]) -> pd.DataFrame:
     """``(feature_a, feature_b, corr)`` for every pair, a before b in ``features``
-    order. Null when either column is constant."""
+    order: the sample Pearson correlation, null when either column is constant.
+
+    One pass computes the count, sums and cross sums of all columns; the
+    correlations follow on the driver from the ``k x k`` moments.
+    """
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
     if not pairs:
         return pd.DataFrame(columns=["feature_a", "feature_b", "corr"])
-    def q(c: str):
-        return F.col(f"`{c}`")
-
-    exprs = [F.var_samp(q(f)).alias(f"v{i}") for i, f in enumerate(features)]
+    n, s1, s2 = cross_products(woe, features)
+    mean = s1 / n
+    cov = s2 / n - np.outer(mean, mean)
+    var = np.diag(cov).copy()
     idx = {f: i for i, f in enumerate(features)}
-    exprs += [F.covar_samp(q(a), q(b)).alias(f"c{idx[a]}_{idx[b]}") for a, b in pairs]
-    row = woe.agg(*exprs).collect()[0]
     out = []
     for a, b in pairs:
-        va, vb = row[f"v{idx[a]}"], row[f"v{idx[b]}"]
-        c = row[f"c{idx[a]}_{idx[b]}"]
-        if va is None or vb is None or c is None or va <= 0 or vb <= 0:
+        i, j = idx[a], idx[b]
+        # A column is constant when its variance is zero up to rounding of its scale.
+        tiny_i = var[i] <= 1e-12 * max(1.0, mean[i] ** 2)
+        tiny_j = var[j] <= 1e-12 * max(1.0, mean[j] ** 2)
+        if n < 2 or tiny_i or tiny_j:
             r = None
         else:
-            r = c / math.sqrt(va * vb)
-            r = max(-1.0, min(1.0, r))
-            if math.isnan(r):
-                r = None
+            r = float(max(-1.0, min(1.0, cov[i, j] / math.sqrt(var[i] * var[j]))))
         out.append((a, b, r))
     return pd.DataFrame(out, columns=["feature_a", "feature_b", "corr"])
 
