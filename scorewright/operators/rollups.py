@@ -137,8 +137,9 @@ def _sum0(df: DataFrame, a: Agg) -> Column:
 
 
 def semi_join_cohort(child: DataFrame, cohort_keys: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
-    """Child rows whose key is in the cohort; never multiplies a row, drops null keys."""
-    return child.join(cohort_keys.select(key), key, "left_semi")
+    """Child rows whose key is in the cohort, columns as in ``child``; never
+    multiplies a row, drops null keys."""
+    return child.join(cohort_keys.select(key), key, "left_semi").select(*child.columns)
 
 
 def _order_cols(spec: LastN, descending: bool) -> list[Column]:

@@ -111,9 +111,9 @@ def dpd_feature_iv(spark: SparkSession, base: str) -> DataFrame:
     counts = long.groupBy("feature", "bin").agg(F.sum("_y").alias("b"), F.count(F.lit(1)).alias("n"))
     # Totals per feature over its (at most three) bins: every applicant is in one bin.
     per_feature = Window.partitionBy("feature")
-    parts = counts.withColumn("B", F.sum("b").over(per_feature)).withColumn("N", F.sum("n").over(per_feature))
+    parts = counts.withColumn("b_tot", F.sum("b").over(per_feature)).withColumn("n_tot", F.sum("n").over(per_feature))
     iv = parts.groupBy("feature").agg(
-        F.sum(iv_part_col(F.col("n") - F.col("b"), F.col("b"), F.col("N") - F.col("B"), F.col("B"))).alias("iv")
+        F.sum(iv_part_col(F.col("n") - F.col("b"), F.col("b"), F.col("n_tot") - F.col("b_tot"), F.col("b_tot"))).alias("iv")
     )
     order = F.when(F.col("feature") == "MAX_DPD", 0).otherwise(1)
     w = Window.orderBy(F.col("iv").desc(), order)

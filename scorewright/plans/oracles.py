@@ -1,9 +1,6 @@
-"""DuckDB SQL stating what some jobs return, used to test them.
+"""Index of the DuckDB SQL that states what some jobs return.
 
-Each statement reads the raw tables registered as views under their own
-names and must return the same rows as the job of the same name.
+The statements live beside the jobs (``history_sql``, ``split_sql``,
+``quality_sql``); each reads the raw tables registered as views under their
+own names and must return the same rows as the job of the same name.
 """
-
-from __future__ import annotations
-
-ORACLE_SQL: dict[str, str] = {}
