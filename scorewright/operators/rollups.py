@@ -154,29 +154,30 @@ def _order_cols(spec: LastN, descending: bool) -> list[Column]:
     return out
 
 
-def mean_of_last_n(
+def last_n_rows(
     df: DataFrame,
     key: str,
     spec: LastN,
     rows_per_salt: int = DEFAULT_PARAMS.rows_per_salt,
 ) -> DataFrame:
-    """One row per non-null key: mean of the non-null ``spec.column`` among the
-    last ``spec.n`` rows of the key in ``spec.order``.
-
-    Nulls are skipped after the last rows are chosen. The plan never puts a
-    whole group into one window: a key with more than ``rows_per_salt`` rows
-    (found by a partial aggregate, a bounded list of hot keys) is split by a
-    hash of the ordering columns into ``ceil(rows / rows_per_salt)`` sub-groups;
-    each sub-group keeps its last ``n`` rows, and a second window ranks the at
-    most ``n * sub-groups`` survivors per key. Rows tied in the order must be
-    identical, so they share a sub-group and the result is deterministic.
+    """The last ``spec.n`` rows of every non-null key in ``spec.order``
+    (columns: key, the order columns and the measure).
+
+    The plan never puts a whole group into one window: a key with more than
+    ``rows_per_salt`` rows (found by a partial aggregate; the hot-key table
+    holds at most ``rows / rows_per_salt`` keys, so its broadcast is bounded)
+    is split by a hash of the ordering columns into
+    ``ceil(rows / rows_per_salt)`` sub-groups; each sub-group keeps its last
+    ``n`` rows, and a second window ranks the at most ``n * sub-groups``
+    survivors per key. Rows tied in the order must be identical, so they share
+    a sub-group and the result is deterministic.
     """
-    rows = df.filter(F.col(key).isNotNull()).select(key, spec.column, *spec.order)
+    cols = [key, *spec.order, spec.column]
+    rows = df.filter(F.col(key).isNotNull()).select(*cols)
     counts = rows.groupBy(key).count()
     hot = counts.filter(F.col("count") > rows_per_salt).select(
         key, F.ceil(F.col("count") / F.lit(rows_per_salt)).cast("long").alias("_n_salt")
     )
-    # The hot-key table holds at most total_rows / rows_per_salt keys.
     salted = rows.join(F.broadcast(hot), key, "left").withColumn(
         "_salt",
         F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
@@ -187,7 +188,19 @@ def mean_of_last_n(
     survivors = salted.withColumn("_rn", F.row_number().over(w1)).filter(F.col("_rn") <= spec.n)
     w2 = Window.partitionBy(key).orderBy(*_order_cols(spec, descending=True))
     last = survivors.withColumn("_rn2", F.row_number().over(w2)).filter(F.col("_rn2") <= spec.n)
-    return last.groupBy(key).agg(F.avg(spec.column).alias(spec.name))
+    return last.select(*cols)
+
+
+def mean_of_last_n(
+    df: DataFrame,
+    key: str,
+    spec: LastN,
+    rows_per_salt: int = DEFAULT_PARAMS.rows_per_salt,
+) -> DataFrame:
+    """One row per non-null key: mean of the non-null ``spec.column`` among the
+    last ``spec.n`` rows of the key in ``spec.order`` (nulls are skipped after
+    the last rows are chosen). See :func:`last_n_rows` for the skew handling."""
+    return last_n_rows(df, key, spec, rows_per_salt).groupBy(key).agg(F.avg(spec.column).alias(spec.name))
 
 
 def rollup(
