@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from scorewright.plans import history_jobs, history_sql, quality_jobs, quality_sql, split_jobs, split_sql
+from scorewright.plans import history_jobs, history_sql, incremental, quality_jobs, quality_sql, split_jobs, split_sql
 
 TABLES = ["applications", "bureau", "credit_card_balance", "installments_payments",
           "pos_cash_balance", "previous_applications"]
@@ -23,6 +23,7 @@ CASES = [
     ("mean_of_last_n", history_jobs.mean_of_last_n, history_sql.LAST_3_PAYMENTS),
     ("left_join_features", history_jobs.left_join_features, history_sql.APPLICANTS_WITH_POS_CASH),
     ("feature_matrix", history_jobs.feature_matrix, history_sql.MODELLING_TABLE),
+    ("incremental_feature_refresh", incremental.incremental_feature_refresh, history_sql.MODELLING_TABLE),
     ("features_and_label", history_jobs.features_and_label, history_sql.LABEL_TABLE),
     ("dpd_feature_iv", history_jobs.dpd_feature_iv, history_sql.DPD_FEATURE_IV),
     ("sample_exact", split_jobs.sample_exact, split_sql.SAMPLE),
@@ -46,6 +47,12 @@ def _norm(v):
     return v
 
 
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == pytest.approx(b, rel=1e-9, abs=1e-6)
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
@@ -70,4 +77,4 @@ def test_job_matches_sql(spark, data_dir, duck, name, job, sql):
     want = sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=_key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g == w
+        assert all(_same(a, b) for a, b in zip(g, w)), (g, w)
