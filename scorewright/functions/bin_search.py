@@ -18,6 +18,20 @@ from itertools import combinations
 
 import numpy as np
 
+_CUT_SETS: dict[tuple[int, int], np.ndarray] = {}
+
+
+def _cut_sets(p: int, k: int) -> np.ndarray:
+    """All sorted choices of ``k - 1`` cut positions among ``1 .. p - 1``
+    (kept per worker process, as every feature asks for the same sets)."""
+    key = (p, k)
+    if key not in _CUT_SETS:
+        if k == 1:
+            _CUT_SETS[key] = np.zeros((1, 0), dtype=np.int64)
+        else:
+            _CUT_SETS[key] = np.array(list(combinations(range(1, p), k - 1)), dtype=np.int64)
+    return _CUT_SETS[key]
+
 
 def _impurity(n: np.ndarray, e: np.ndarray) -> np.ndarray:
     n = np.asarray(n, dtype=float)
@@ -128,10 +142,7 @@ def optimal_partition(
 
     found: list[tuple[int, np.ndarray, np.ndarray]] = []  # (k, cuts, iv) per bin count
     for k in range(1, min(max_bins, p) + 1):
-        if k == 1:
-            cuts = np.zeros((1, 0), dtype=np.int64)
-        else:
-            cuts = np.array(list(combinations(range(1, p), k - 1)), dtype=np.int64)
+        cuts = _cut_sets(p, k)
         m = cuts.shape[0]
         edges = np.hstack([np.zeros((m, 1), dtype=np.int64), cuts, np.full((m, 1), p, dtype=np.int64)])
         nb = cn[edges[:, 1:]] - cn[edges[:, :-1]]

@@ -285,6 +285,9 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
     if numeric:
         hist = numeric_histogram(df, numeric, params.label, params.round_digits).persist()
         units = tree_units(hist, params.max_tree_cells).join(F.broadcast(miss_sdf), "feature", "left")
+        # One task per feature: the groups are small but their searches are not,
+        # and an explicit count keeps adaptive execution from merging them.
+        units = units.repartition(len(numeric), "feature")
         levels = units.groupBy("feature").applyInPandas(_numeric_search_fn(params), _NUMERIC_OUT).toPandas()
         hist.unpersist()
         for f in numeric:
@@ -311,6 +314,7 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
             cat_pre.groupBy("feature", "prebin")
             .agg(F.sum("n").alias("n"), F.sum("events").alias("events"))
             .join(F.broadcast(miss_sdf), "feature", "left")
+            .repartition(len(categorical), "feature")
         )
         pre_to_bin = grouped.groupBy("feature").applyInPandas(_categorical_search_fn(params), _CATEGORICAL_OUT)
         cat_bins = (
