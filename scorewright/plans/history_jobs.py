@@ -116,5 +116,6 @@ def dpd_feature_iv(spark: SparkSession, base: str) -> DataFrame:
         F.sum(iv_part_col(F.col("n") - F.col("b"), F.col("b"), F.col("n_tot") - F.col("b_tot"), F.col("b_tot"))).alias("iv")
     )
     order = F.when(F.col("feature") == "MAX_DPD", 0).otherwise(1)
-    w = Window.orderBy(F.col("iv").desc(), order)
+    # Equal IVs differ only by summation order in their last bits; rank them as ties.
+    w = Window.orderBy(F.round("iv", 12).desc(), order)
     return iv.select("feature", "iv", F.row_number().over(w).cast("int").alias("rank"))

@@ -119,6 +119,6 @@ a AS (
 ),
 iv AS (SELECT feature, sum((g / gt - bb / bt) * ln((g / gt) / (bb / bt))) AS iv FROM a GROUP BY feature)
 SELECT feature, iv,
-       CAST(row_number() OVER (ORDER BY iv DESC, CASE WHEN feature = 'MAX_DPD' THEN 0 ELSE 1 END) AS INTEGER) AS rank
+       CAST(row_number() OVER (ORDER BY round(iv, 12) DESC, CASE WHEN feature = 'MAX_DPD' THEN 0 ELSE 1 END) AS INTEGER) AS rank
 FROM iv
 """
