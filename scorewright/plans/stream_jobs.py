@@ -6,8 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.session import run_dir
+from scorewright.sources.state import load_state
+from scorewright.streaming.feature_upsert import maintain_feature_matrix
 from scorewright.streaming.installments import maintain_installment_rollup
 from scorewright.streaming.latest_bureau import maintain_latest_bureau
+from scorewright.streaming.scoring import score_arriving_applications
+from scorewright.streaming.uploads import convert_arriving_uploads
 
 
 def stream_latest_bureau(spark: SparkSession, base: str) -> DataFrame:
@@ -18,3 +22,23 @@ def stream_latest_bureau(spark: SparkSession, base: str) -> DataFrame:
 def stream_rollup_installments(spark: SparkSession, base: str) -> DataFrame:
     """The installment rollup kept current by a stream of payment files."""
     return maintain_installment_rollup(spark, base, run_dir(spark, "stream_rollup_installments"))
+
+
+def stream_csv_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Status of every uploaded ``.csv`` file, converted once as uploads arrive."""
+    return convert_arriving_uploads(spark, base, run_dir(spark, "stream_csv_ingest"))
+
+
+def stream_score_applications(spark: SparkSession, base: str) -> DataFrame:
+    """Scores of applications arriving as a stream, with the state stored by
+    an end-to-end run on the same tables."""
+    from scorewright.plans.model_jobs import _full_run
+
+    root, res = _full_run(spark, base, "stream_score_applications")
+    state = load_state(spark, res.state_dir)
+    return score_arriving_applications(spark, base, state, f"{root}/stream")
+
+
+def stream_feature_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """The modelling table upserted by applicant as history rows stream in."""
+    return maintain_feature_matrix(spark, base, run_dir(spark, "stream_feature_upsert"))

@@ -127,12 +127,14 @@ def stem(file_name: str) -> str:
     return base[: -len(".csv")] if base.endswith(".csv") else base
 
 
-def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str) -> DataFrame:
+def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Convert every ``.csv`` file of ``uploads`` under ``out_dir``.
 
-    Writes ``<out_dir>/tables/<stem>.parquet`` per converted file and
-    ``<out_dir>/errors`` (file_name, error); returns the status table.
+    Writes ``<tables_dir>/<stem>.parquet`` per converted file (``tables_dir``
+    defaults to ``<out_dir>/tables``) and ``<out_dir>/errors`` (file_name,
+    error); returns the status table.
     """
+    tables_dir = tables_dir or f"{out_dir}/tables"
     parsed = parse_lines(uploads).persist()
     status, columns = infer_layout(parsed)
     status = status.persist()
@@ -151,7 +153,7 @@ def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str) -> Da
             v = F.trim(v) if t != "string" else v
             exprs.append(v.cast(t).alias(name))
         table = parsed.filter((F.col("file_name") == f) & (F.col("line_no") > 1)).orderBy("line_no").select(*exprs)
-        table.write.mode("overwrite").parquet(f"{out_dir}/tables/{stem(f)}.parquet")
+        table.write.mode("overwrite").parquet(f"{tables_dir}/{stem(f)}.parquet")
     result = status.select(
         "file_name",
         F.when(F.col("error").isNull(), F.lit("converted")).otherwise(F.lit("error")).alias("status"),

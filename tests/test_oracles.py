@@ -6,7 +6,16 @@ import math
 import duckdb
 import pytest
 
-from scorewright.plans import history_jobs, history_sql, incremental, quality_jobs, quality_sql, split_jobs, split_sql
+from scorewright.plans import (
+    history_jobs,
+    history_sql,
+    incremental,
+    quality_jobs,
+    quality_sql,
+    split_jobs,
+    split_sql,
+    stream_jobs,
+)
 
 TABLES = ["applications", "bureau", "credit_card_balance", "installments_payments",
           "pos_cash_balance", "previous_applications"]
@@ -24,6 +33,8 @@ CASES = [
     ("left_join_features", history_jobs.left_join_features, history_sql.APPLICANTS_WITH_POS_CASH),
     ("feature_matrix", history_jobs.feature_matrix, history_sql.MODELLING_TABLE),
     ("incremental_feature_refresh", incremental.incremental_feature_refresh, history_sql.MODELLING_TABLE),
+    ("stream_feature_upsert", stream_jobs.stream_feature_upsert, history_sql.MODELLING_TABLE),
+    ("stream_latest_bureau", stream_jobs.stream_latest_bureau, quality_sql.LATEST_BUREAU),
     ("features_and_label", history_jobs.features_and_label, history_sql.LABEL_TABLE),
     ("dpd_feature_iv", history_jobs.dpd_feature_iv, history_sql.DPD_FEATURE_IV),
     ("sample_exact", split_jobs.sample_exact, split_sql.SAMPLE),
