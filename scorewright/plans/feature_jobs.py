@@ -17,7 +17,7 @@ from scorewright.operators import quality as qa
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
 from scorewright.plans.preparation import build_feature_matrix
 from scorewright.plans.preparation import data_processing_run as run_data_processing
-from scorewright.plans.scorecard import FittedScorecard, fit_scorecard, frame
+from scorewright.plans.scorecard import FittedScorecard, fit_scorecard, frame, materialize
 from scorewright.session import run_dir
 from scorewright.sources import sinks
 from scorewright.sources.state import SUMMARY_SCHEMA
@@ -26,7 +26,7 @@ P = DEFAULT_PARAMS
 
 
 def _matrix(spark: SparkSession, base: str) -> DataFrame:
-    return build_feature_matrix(spark, base, P).persist()
+    return materialize(build_feature_matrix(spark, base, P))
 
 
 def _fit(spark: SparkSession, base: str, until: str) -> tuple[DataFrame, FittedScorecard]:

@@ -27,7 +27,7 @@ from scorewright.params import DEFAULT_PARAMS, ScorecardParams
 from scorewright.plans.feature_jobs import feature_engineering
 from scorewright.plans.preparation import build_feature_matrix
 from scorewright.plans.preparation import data_processing_run as run_data_processing
-from scorewright.plans.scorecard import fit_scorecard, frame
+from scorewright.plans.scorecard import fit_scorecard, frame, materialize
 from scorewright.session import run_dir
 from scorewright.sources import sinks
 from scorewright.sources.state import (
@@ -56,7 +56,7 @@ METRICS_SCHEMA = T.StructType([
 
 
 def _matrix(spark: SparkSession, base: str) -> DataFrame:
-    return build_feature_matrix(spark, base, P).persist()
+    return materialize(build_feature_matrix(spark, base, P))
 
 
 def _save_coefs(spark: SparkSession, coefs: pd.DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ pipeline, each fit step being a Spark job that returns a small table:
 Stage tables that several steps scan (the binned and WoE tables) are written
 to the run's stage folder and read back, which cuts their lineage: a lost
 executor then recomputes from those files rather than from the raw tables.
-Without a stage folder they are persisted instead.
+Without a stage folder they are checkpointed into ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ from scorewright.operators import points as pt
 from scorewright.operators import selection as sel
 from scorewright.operators import woe as we
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
+from scorewright.session import checkpoint_root
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, or persist it when no path is given."""
+    """Write ``df`` to ``path`` and read it back, or, without a path, checkpoint
+    it into the shared checkpoint folder. Either way later jobs plan against a
+    short lineage and a lost executor re-reads files instead of recomputing."""
     if path is None:
-        return df.persist()
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
