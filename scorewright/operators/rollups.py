@@ -248,10 +248,11 @@ def feature_matrix(
     Each history table is rolled up once; the five rollups are joined on the
     key, so one shuffle of the applicant table feeds all joins.
     """
-    cohort = applications.select(key)
     out = applications
     for spec in specs:
-        r = rollup(history[spec.table], spec, key, cohort, params.rows_per_salt)
+        # The left join already drops rollup keys that are no applicant, so the
+        # cohort restriction of some rollups would only cost another join here.
+        r = rollup(history[spec.table], spec, key, None, params.rows_per_salt)
         out = left_join_features(out, r, key)
     return out
 
