@@ -9,7 +9,7 @@ lookups (a bin the encoder never saw gets WoE 0).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,3 +97,29 @@ def binning_summary(
         n_bins = int((w["bin"] >= 0).sum()) if len(w) else 0
         rows.append((f, pos, kind, int(n_prebins.get(f, 0)), n_bins, iv))
     return pd.DataFrame(rows, columns=["feature", "position", "kind", "n_prebins", "n_bins", "iv"])
+
+
+def population_stability(binned: DataFrame, features: list[str], group_col: str, expected: str, actual: str) -> DataFrame:
+    """Population stability index per feature between two groups of rows.
+
+    ``psi = sum over bins of (a - e) * ln(a / e)``, with ``e`` and ``a`` the
+    shares of the ``expected`` and ``actual`` group's rows in the bin. A bin
+    empty in either group gets 0.5 added to both of its counts (totals
+    unchanged), as for WoE. One aggregate of ``(feature, bin, group)`` counts.
+    """
+    long = binned.select(F.col(group_col).alias("_g"), *[F.col(f"`{f}`") for f in features]).unpivot(
+        "_g", features, "feature", "bin"
+    )
+    counts = long.groupBy("feature", "bin").agg(
+        F.count(F.when(F.col("_g") == expected, 1)).alias("e"),
+        F.count(F.when(F.col("_g") == actual, 1)).alias("a"),
+    )
+    per_feature = Window.partitionBy("feature")
+    totals = counts.withColumn("e_tot", F.sum("e").over(per_feature)).withColumn("a_tot", F.sum("a").over(per_feature))
+    zero = (F.col("e") == 0) | (F.col("a") == 0)
+    e_adj = F.when(zero, F.col("e") + F.lit(0.5)).otherwise(F.col("e").cast("double")) / F.col("e_tot")
+    a_adj = F.when(zero, F.col("a") + F.lit(0.5)).otherwise(F.col("a").cast("double")) / F.col("a_tot")
+    return totals.groupBy("feature").agg(
+        F.sum((a_adj - e_adj) * F.ln(a_adj / e_adj)).alias("psi"),
+        F.count(F.lit(1)).cast("int").alias("n_bins"),
+    )

@@ -257,3 +257,24 @@ def default_run(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_reports(spark: SparkSession, df: DataFrame, path: str) -> None:
     sinks.write_csv_report(df, path)
+
+
+PSI_SCHEMA = "position int, feature string, psi double, n_bins int"
+
+
+def feature_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Characteristic stability: the population stability index of every
+    feature between the train and test applicants of the standard split, on
+    bins fitted to the train rows (above 0.25 usually means the test
+    population has shifted)."""
+    from scorewright.operators.woe import population_stability
+    from scorewright.plans.preparation import draw_split, load_applications
+
+    apps = load_applications(spark, base)
+    split = draw_split(apps, P).select(P.key, "split")
+    fm = materialize(build_feature_matrix(spark, base, P).join(split, P.key, "inner"))
+    fit = bn.fit_binning(fm.filter(F.col("split") == "train").drop("split"), P)
+    binned = bn.apply_bins(fm, fit.bins, [P.key, "split"], P.round_digits)
+    psi = population_stability(binned, fit.features(), "split", "train", "test")
+    positions = spark.createDataFrame([(p, f) for p, f, _ in fit.kinds], "position int, feature string")
+    return positions.join(psi, "feature", "left").select("position", "feature", "psi", "n_bins").orderBy("position")

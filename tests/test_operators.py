@@ -121,3 +121,15 @@ def test_categorical_prebins_and_apply(spark):
     other = bins[(bins["feature"] == "cat") & bins["is_other"]]
     want = int(other["bin"].iloc[0]) if len(other) else -2
     assert bn.apply_bins(unseen, bins, ["SK_ID_CURR"]).collect()[0]["cat"] == want
+
+
+def test_population_stability_by_hand(spark):
+    # Expected group: bins 0/1 with 50/50 rows; actual group: 80/20.
+    rows = [("e", 0)] * 50 + [("e", 1)] * 50 + [("a", 0)] * 80 + [("a", 1)] * 20
+    df = spark.createDataFrame(rows, "g string, x int")
+    from scorewright.operators.woe import population_stability
+
+    got = population_stability(df, ["x"], "g", "e", "a").collect()[0]
+    want = (0.8 - 0.5) * np.log(0.8 / 0.5) + (0.2 - 0.5) * np.log(0.2 / 0.5)
+    assert got["psi"] == pytest.approx(want)
+    assert got["n_bins"] == 2
