@@ -262,6 +262,7 @@ class BinningFit:
     categorical_bins: DataFrame | None      # feature, category, is_other, bin
     missing: pd.DataFrame
     n_prebins: dict[str, int]
+    category_lists: DataFrame | None = None  # feature, bin, every category of the bin
 
     def features(self, kind: str | None = None) -> list[str]:
         return [f for _, f, k in self.kinds if kind is None or k == kind]
@@ -306,7 +307,7 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
             if lv.empty:  # only nulls: one empty regular bin keeps the feature well-formed
                 n_prebins[f] = 0
 
-    cat_pre = cat_bins = None
+    cat_pre = cat_bins = category_lists = None
     if categorical:
         cat_hist = categorical_histogram(df, categorical, params.label)
         cat_pre = prebin_categorical(cat_hist, params.rare_share).persist()
@@ -322,12 +323,18 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
             .select("feature", "category", "is_other", F.col("bin").cast("int").alias("bin"))
             .persist()
         )
+        # Only kept categories (at most 1 / rare_share per feature) reach the
+        # driver; the rare ones fall to the pooled bin by default when applied.
+        # Full per-bin lists stay a Spark frame for writing the bins table.
         per_bin = (
             cat_bins.groupBy("feature", "bin")
-            .agg(F.array_sort(F.collect_list("category")).alias("categories"),
+            .agg(F.array_sort(F.collect_list(F.when(~F.col("is_other"), F.col("category")))).alias("categories"),
                  F.max(F.col("is_other").cast("int")).alias("has_other"))
             .toPandas()
         )
+        category_lists = cat_bins.groupBy("feature", "bin").agg(
+            F.array_sort(F.collect_list("category")).alias("categories")
+        )
         n_pre = cat_pre.groupBy("feature").agg(F.countDistinct("prebin").alias("k")).toPandas()
         n_prebins.update({r.feature: int(r.k) for r in n_pre.itertuples()})
         for f in categorical:
@@ -341,7 +348,8 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
                             "lower": None, "upper": None, "categories": None, "is_other": False})
 
     bins = pd.DataFrame(records, columns=BINS_COLUMNS).sort_values(["position", "bin"], kind="mergesort")
-    return BinningFit(kinds, bins.reset_index(drop=True), levels, cat_pre, cat_bins, missing, n_prebins)
+    return BinningFit(kinds, bins.reset_index(drop=True), levels, cat_pre, cat_bins, missing, n_prebins,
+                      category_lists)
 
 
 BINS_SCHEMA = T.StructType([
@@ -356,7 +364,9 @@ BINS_SCHEMA = T.StructType([
 ])
 
 
-def bins_frame(spark, bins: pd.DataFrame) -> DataFrame:
+def bins_frame(spark, bins: pd.DataFrame, category_lists: DataFrame | None = None) -> DataFrame:
+    """The bins table as a Spark frame; ``category_lists`` (feature, bin,
+    categories) replaces the driver-side lists, which omit rare categories."""
     rows = [
         (r.feature, int(r.position), r.kind, int(r.bin),
          None if r.lower is None or pd.isna(r.lower) else float(r.lower),
@@ -365,7 +375,28 @@ def bins_frame(spark, bins: pd.DataFrame) -> DataFrame:
          bool(r.is_other))
         for r in bins.itertuples()
     ]
-    return spark.createDataFrame(rows, BINS_SCHEMA)
+    out = spark.createDataFrame(rows, BINS_SCHEMA)
+    if category_lists is None:
+        return out
+    full = category_lists.select("feature", "bin", F.col("categories").alias("_full"))
+    return out.join(full, ["feature", "bin"], "left").select(
+        "feature", "position", "kind", "bin", "lower", "upper",
+        F.when(F.col("kind") == CATEGORICAL, F.coalesce("_full", "categories")).otherwise(F.col("categories"))
+        .alias("categories"),
+        "is_other",
+    ).orderBy("position", "bin")
+
+
+def read_bins(spark, path: str) -> pd.DataFrame:
+    """Load a stored bins table for applying it: the pooled bin's category
+    list is dropped (unlisted categories fall to that bin anyway), so the
+    driver holds at most the kept categories."""
+    df = spark.read.schema(BINS_SCHEMA).parquet(path).withColumn(
+        "categories", F.when(F.col("is_other"), F.lit(None).cast("array<string>")).otherwise(F.col("categories"))
+    )
+    pdf = df.toPandas()
+    pdf["categories"] = [None if c is None else list(c) for c in pdf["categories"]]
+    return pdf.sort_values(["position", "bin"], kind="mergesort").reset_index(drop=True)
 
 
 # --------------------------------------------------------------------------- apply

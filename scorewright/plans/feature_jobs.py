@@ -107,7 +107,7 @@ def binning_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fitted final bins of every feature; stores them as a reloadable table."""
     fit = _fit_bins(spark, base)
     out = run_dir(spark, "binning_fit")
-    bn.bins_frame(spark, fit.bins).coalesce(1).write.mode("overwrite").parquet(f"{out}/bins")
+    bn.bins_frame(spark, fit.bins, fit.category_lists).coalesce(1).write.mode("overwrite").parquet(f"{out}/bins")
     return spark.read.schema(bn.BINS_SCHEMA).parquet(f"{out}/bins")
 
 
@@ -222,7 +222,7 @@ def feature_engineering(spark: SparkSession, train: DataFrame, stage_dir: str,
 
     kept_iv = fit.kept_after_iv()
     kept = fit.kept_after_correlation()
-    bn.bins_frame(spark, fit.bins).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/bins")
+    bn.bins_frame(spark, fit.bins, fit.binning.category_lists).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/bins")
     fit.binned.select(params.key, params.label, *kept_iv).write.mode("overwrite").parquet(f"{stage_dir}/binned_iv")
     frame(spark, fit.summary, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/summary")
     frame(spark, fit.woe, WOE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/woe_encoder")

@@ -177,8 +177,7 @@ def modelling(spark: SparkSession, data_paths: dict[str, str], fe_dir: str, out_
               params: ScorecardParams = P) -> ModellingResult:
     """The modelling stage from stored tables only."""
     key, label = params.key, params.label
-    bins = spark.read.schema(bn.BINS_SCHEMA).parquet(f"{fe_dir}/bins").toPandas()
-    bins["categories"] = [None if c is None else list(c) for c in bins["categories"]]
+    bins = bn.read_bins(spark, f"{fe_dir}/bins")
     woe = spark.read.schema(WOE_SCHEMA).parquet(f"{fe_dir}/woe_encoder").toPandas()
     kept = [r.feature for r in spark.read.parquet(f"{fe_dir}/kept_features").orderBy("position").collect()]
     woe_train = spark.read.parquet(f"{fe_dir}/woe_kept")
@@ -219,7 +218,8 @@ def modelling(spark: SparkSession, data_paths: dict[str, str], fe_dir: str, out_
         "kept": psel["kept"], "statistic": psel["p_value"].astype(float),
     })
     state = ScorecardState(bins=bins, woe=woe[woe["feature"].isin(final_feats)].reset_index(drop=True),
-                           summary=summary, selection=selection, coefficients=final, points=points)
+                           summary=summary, selection=selection, coefficients=final, points=points,
+                           category_lists=spark.read.parquet(f"{fe_dir}/bins").select("feature", "bin", "categories"))
     save_state(spark, state, f"{out_dir}/state")
     return ModellingResult(metrics, points, final, f"{out_dir}/state", reports)
 

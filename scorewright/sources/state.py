@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from scorewright.operators.binning import BINS_SCHEMA
+from scorewright.operators.binning import BINS_SCHEMA, bins_frame, read_bins
 from scorewright.operators.points import POINTS_SCHEMA
 from scorewright.operators.woe import WOE_SCHEMA
 
@@ -70,6 +70,8 @@ class ScorecardState:
     selection: pd.DataFrame
     coefficients: pd.DataFrame
     points: pd.DataFrame
+    # Full category lists of categorical bins (a Spark frame), written with the bins.
+    category_lists: DataFrame | None = None
 
     def tables(self) -> dict[str, pd.DataFrame]:
         return {name: getattr(self, name) for name in STATE_TABLES}
@@ -84,6 +86,7 @@ def state_from_fit(fitted) -> ScorecardState:
         selection=fitted.selection_table(),
         coefficients=fitted.final_fit,
         points=fitted.points,
+        category_lists=fitted.binning.category_lists,
     )
 
 
@@ -93,7 +96,11 @@ def save_state(spark: SparkSession, state: ScorecardState, path: str) -> dict[st
     out = {}
     for name, schema in STATE_TABLES.items():
         target = f"{path}/{name}"
-        frame(spark, state.tables()[name], schema).coalesce(1).write.mode("overwrite").parquet(target)
+        if name == "bins":
+            df = bins_frame(spark, state.bins, state.category_lists)
+        else:
+            df = frame(spark, state.tables()[name], schema)
+        df.coalesce(1).write.mode("overwrite").parquet(target)
         out[name] = target
     return out
 
@@ -104,11 +111,8 @@ def load_state_frames(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 def load_state(spark: SparkSession, path: str) -> ScorecardState:
     frames = load_state_frames(spark, path)
-    pdfs = {}
+    pdfs = {"bins": read_bins(spark, f"{path}/bins")}
     for name, df in frames.items():
-        pdf = df.toPandas()
-        if name == "bins":
-            pdf["categories"] = [None if c is None else list(c) for c in pdf["categories"]]
-            pdf = pdf.sort_values(["position", "bin"], kind="mergesort").reset_index(drop=True)
-        pdfs[name] = pdf
+        if name != "bins":
+            pdfs[name] = df.toPandas()
     return ScorecardState(**pdfs)
