@@ -52,7 +52,8 @@ def correlation_matrix(woe: DataFrame, features: list[str]) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["feature_a", "feature_b", "corr"])
 
 
-def drop_correlated(features: list[str], corr: pd.DataFrame, limit: float) -> pd.DataFrame:
+def drop_correlated(features: list[str], corr: pd.DataFrame, limit: float,
+                    positions: dict[str, int] | None = None) -> pd.DataFrame:
     """Walk ``features`` in order; a surviving feature removes every later
     feature whose absolute correlation with it is above ``limit``.
 
@@ -74,22 +75,25 @@ def drop_correlated(features: list[str], corr: pd.DataFrame, limit: float) -> pd
             c = lookup.get((f, g))
             if c is not None and abs(c) > limit:
                 removed_by[g] = f
-    rows = [(i, f, f not in removed_by, removed_by.get(f)) for i, f in enumerate(features)]
+    pos = positions or {f: i for i, f in enumerate(features)}
+    rows = [(pos[f], f, f not in removed_by, removed_by.get(f)) for f in features]
     return pd.DataFrame(rows, columns=["position", "feature", "kept", "removed_by"])
 
 
-def select_by_p_value(stats: pd.DataFrame, order: list[str], threshold: float) -> pd.DataFrame:
+def select_by_p_value(stats: pd.DataFrame, order: list[str], threshold: float,
+                      positions: dict[str, int] | None = None) -> pd.DataFrame:
     """One round: drop every feature with p-value above ``threshold`` at once.
 
     A p-value equal to the threshold or NaN keeps the feature; the intercept
     is never a candidate.
     """
     p = {r.term: r.p_value for r in stats.itertuples()}
+    pos = positions or {f: i for i, f in enumerate(order)}
     rows = []
-    for i, f in enumerate(order):
+    for f in order:
         pv = p.get(f)
         drop = pv is not None and not pd.isna(pv) and pv > threshold
-        rows.append((i, f, None if pv is None else float(pv), not drop))
+        rows.append((pos[f], f, None if pv is None else float(pv), not drop))
     out = pd.DataFrame(rows, columns=["position", "feature", "p_value", "kept"])
     if not out["kept"].any():
         raise ValueError(f"no feature has a p-value at or below the threshold {threshold}")

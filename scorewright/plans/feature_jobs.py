@@ -185,7 +185,8 @@ def drop_correlated(spark: SparkSession, base: str) -> DataFrame:
     _, fit = _fit(spark, base, "correlation")
     out = run_dir(spark, "drop_correlated")
     kept = fit.kept_after_correlation()
-    spark.createDataFrame([(i, f) for i, f in enumerate(kept)], "position int, feature string") \
+    pos = {f: p for p, f, _ in fit.binning.kinds}
+    spark.createDataFrame([(pos[f], f) for f in kept], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out}/kept_features")
     fit.woe_table.select(P.key, P.label, *kept).write.mode("overwrite").parquet(f"{out}/woe_kept")
     return frame(spark, fit.correlation_selection, DROP_SCHEMA)
@@ -226,7 +227,8 @@ def feature_engineering(spark: SparkSession, train: DataFrame, stage_dir: str,
     fit.binned.select(params.key, params.label, *kept_iv).write.mode("overwrite").parquet(f"{stage_dir}/binned_iv")
     frame(spark, fit.summary, SUMMARY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/summary")
     frame(spark, fit.woe, WOE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/woe_encoder")
-    spark.createDataFrame([(i, f) for i, f in enumerate(kept)], "position int, feature string") \
+    pos = {f: p for p, f, _ in fit.binning.kinds}
+    spark.createDataFrame([(pos[f], f) for f in kept], "position int, feature string") \
         .coalesce(1).write.mode("overwrite").parquet(f"{stage_dir}/kept_features")
     fit.woe_table.select(params.key, params.label, *kept).write.mode("overwrite").parquet(f"{stage_dir}/woe_kept")
     return fit

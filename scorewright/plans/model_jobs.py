@@ -179,12 +179,14 @@ def modelling(spark: SparkSession, data_paths: dict[str, str], fe_dir: str, out_
     key, label = params.key, params.label
     bins = bn.read_bins(spark, f"{fe_dir}/bins")
     woe = spark.read.schema(WOE_SCHEMA).parquet(f"{fe_dir}/woe_encoder").toPandas()
-    kept = [r.feature for r in spark.read.parquet(f"{fe_dir}/kept_features").orderBy("position").collect()]
+    kept_rows = spark.read.parquet(f"{fe_dir}/kept_features").orderBy("position").collect()
+    kept = [r.feature for r in kept_rows]
+    positions = {r.feature: int(r.position) for r in kept_rows}
     woe_train = spark.read.parquet(f"{fe_dir}/woe_kept")
 
     first = md.fit_logistic(woe_train, kept, label, params)
     _save_coefs(spark, first, f"{out_dir}/model_initial")
-    psel = sel.select_by_p_value(first, kept, params.p_value_threshold)
+    psel = sel.select_by_p_value(first, kept, params.p_value_threshold, positions)
     spark.createDataFrame([(int(r.position), r.feature, bool(r.kept)) for r in psel.itertuples()],
                           "position int, feature string, kept boolean") \
         .coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/p_value_features")

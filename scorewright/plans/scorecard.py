@@ -131,14 +131,15 @@ def fit_scorecard(
     if stop < 2:
         return fitted
     fitted.corr = sel.correlation_matrix(woe_df, kept)
-    fitted.correlation_selection = sel.drop_correlated(kept, fitted.corr, params.corr_limit)
+    positions = {f: p for p, f, _ in fit_bins.kinds}
+    fitted.correlation_selection = sel.drop_correlated(kept, fitted.corr, params.corr_limit, positions)
     if stop < 3:
         return fitted
     candidates = fitted.kept_after_correlation()
     fitted.first_fit = md.fit_logistic(woe_df, candidates, label, params)
     if stop < 4:
         return fitted
-    fitted.p_selection = sel.select_by_p_value(fitted.first_fit, candidates, params.p_value_threshold)
+    fitted.p_selection = sel.select_by_p_value(fitted.first_fit, candidates, params.p_value_threshold, positions)
     final_feats = list(fitted.p_selection.loc[fitted.p_selection["kept"], "feature"])
     fitted.final_fit = md.fit_logistic(woe_df, final_feats, label, params)
     if stop < 5:
