@@ -6,7 +6,7 @@ table still sends one row per map task. The only ordered aggregate, the mean
 of the last ``n`` rows, is computed with a salted two-stage window (see
 :func:`mean_of_last_n`) for the same reason.
 
-Semantics follow the original pipeline: a count counts non-null values of its
+Semantics: a count counts non-null values of its
 column, a sum over only nulls is 0, a mean or max over only nulls is null,
 rows with a null key are dropped, and an applicant without history keeps null
 in every feature (counts included) after the left join.
@@ -49,8 +49,8 @@ class RollupSpec:
     table: str
     aggs: tuple[Agg, ...]
     last_n: LastN | None = None
-    # Restrict to the applicant cohort before rolling up (the original pipeline
-    # does this for bureau and card balances only; it never changes a joined value).
+    # Restrict to the applicant cohort (bureau and card balances are rolled up
+    # for known applicants only; it never changes a joined value).
     cohort_only: bool = False
 
     @property
@@ -61,7 +61,7 @@ class RollupSpec:
         return names
 
 
-# The 19 features of the original pipeline, in join order.
+# The 19 rolled-up features, in join order.
 BUREAU_SPEC = RollupSpec(
     tb.BUREAU,
     (

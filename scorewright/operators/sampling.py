@@ -7,7 +7,7 @@ Membership depends only on the seed and the key, never on partitioning, and
 both results are plain filters of the input (no join). The two draws use
 different salts so that the split is independent of the sample.
 
-Quotas follow the original pipeline: the sample has ``round(f * N)`` rows,
+Quotas: the sample has ``round(f * N)`` rows,
 halves to even; the test set has ``ceil(t * n)`` rows, ``floor(t * n_l)`` per
 label plus the remainder by largest fractional part, ties to label 0.
 """

@@ -1,4 +1,4 @@
-"""Parameters of a scorecard run, with the defaults of the original pipeline."""
+"""Parameters of a scorecard run and their defaults."""
 
 from __future__ import annotations
 

@@ -1,7 +1,6 @@
 """Fitting a complete scorecard from a feature table.
 
-:func:`fit_scorecard` chains the operators in the order of the original
-pipeline, each fit step being a Spark job that returns a small table:
+:func:`fit_scorecard` chains the operators in scorecard order, each fit step being a Spark job that returns a small table:
 
     binning -> binned table -> WoE counts -> summary -> IV filter -> WoE table
     -> correlation matrix -> greedy pruning -> first fit -> p-value filter
