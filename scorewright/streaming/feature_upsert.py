@@ -27,6 +27,8 @@ from scorewright.operators import rollups as ru
 from scorewright.session import list_dirs
 from scorewright.sources import tables as tb
 from scorewright.streaming.keyed_table import KeyedTable
+
+COMPACT_EVERY = 20  # versions between compacted snapshots
 from scorewright.streaming.sources import run_available, table_stream
 
 KEY = "SK_ID_CURR"
@@ -69,6 +71,7 @@ def maintain_feature_matrix(spark: SparkSession, folder: str, out_dir: str,
             stored = spark.read.schema(schemas[n]).parquet(*paths) if paths else spark.createDataFrame([], schemas[n])
             history[n] = ru.semi_join_cohort(stored, touched, KEY)
         table.write(ru.feature_matrix(cohort, history), batch_id + 1)
+        table.maybe_compact(batch_id + 1, COMPACT_EVERY)
         batch.unpersist()
 
     run_available(arrivals.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")

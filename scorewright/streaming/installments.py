@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from scorewright.operators.rollups import INSTALLMENTS_SPEC, last_n_rows
 from scorewright.sources.tables import ROLLUP_COLUMNS
 from scorewright.streaming.keyed_table import KeyedTable
+
+COMPACT_EVERY = 20  # versions between compacted snapshots
 from scorewright.streaming.sources import run_available, table_stream
 
 KEY = "SK_ID_CURR"
@@ -74,6 +76,7 @@ def maintain_installment_rollup(spark: SparkSession, folder: str, out_dir: str,
 
     def step(df: DataFrame, batch_id: int) -> None:
         table.write(fold_batch(table.read(before=batch_id), df), batch_id)
+        table.maybe_compact(batch_id, COMPACT_EVERY)
 
     run_available(stream.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
     return features(table.read())

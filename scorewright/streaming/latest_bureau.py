@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorewright.operators.quality import latest_versions
 from scorewright.streaming.keyed_table import KeyedTable
+
+COMPACT_EVERY = 20  # versions between compacted snapshots
 from scorewright.streaming.sources import run_available, table_stream
 
 ID = "SK_ID_BUREAU"
@@ -23,6 +25,7 @@ def upsert_latest(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     current = table.read(before=batch_id).join(incoming.select(ID), ID, "left_semi")
     merged = latest_versions(current.unionByName(incoming), ID, VERSION_COL)
     table.write(merged, batch_id)
+    table.maybe_compact(batch_id, COMPACT_EVERY)
 
 
 def maintain_latest_bureau(spark: SparkSession, folder: str, out_dir: str,

@@ -62,3 +62,19 @@ def test_stream_equals_batch_after_restart(spark, data_dir, which):
     assert len(got_rows) == len(want_rows)
     for g, w in zip(got_rows, want_rows):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+
+
+def test_keyed_table_compaction_keeps_latest(spark):
+    from pyspark.sql import types as T
+
+    from scorewright.streaming.keyed_table import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], schema)
+    table.write(spark.createDataFrame([(1, "a"), (2, "a")], schema), 0)
+    table.write(spark.createDataFrame([(2, "b")], schema), 1)
+    table.compact(1)
+    table.write(spark.createDataFrame([(1, "c"), (3, "c")], schema), 2)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, "c"), (2, "b"), (3, "c")]
+    assert sorted(tuple(r) for r in table.read(before=2).collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in table.read(before=1).collect()) == [(1, "a"), (2, "a")]
