@@ -56,22 +56,45 @@ def with_text_columns(
 ) -> DataFrame:
     """Append ``fields``, computed by ``describe(text)``, to every row of ``docs``.
 
-    The text itself comes back only with ``keep_text``. A null text is described as the empty text. Columns of ``docs`` with the
-    name of a new field (in any case) are replaced by it. Batches are streamed,
-    so memory is bounded by one Arrow batch and its texts are read one by one.
+    The text itself comes back only with ``keep_text``. A null text is
+    described as the empty text. Columns of ``docs`` with the name of a new
+    field (in any case) are replaced by it.
+    """
+    return with_block_columns(docs, fields, lambda texts: [describe(t) for t in texts], text_col, keep_text)
+
+
+def with_block_columns(
+    docs: DataFrame,
+    fields: Sequence[T.StructField],
+    describe: Callable[[list[str]], list[tuple]],
+    text_col: str = "text",
+    keep_text: bool = False,
+    block_chars: int = 2**21,
+) -> DataFrame:
+    """Like :func:`with_text_columns`, but ``describe`` takes many texts at once.
+
+    Blocks end after ``block_chars`` characters, so memory is bounded by one
+    Arrow batch and one block (or one text, if that is longer).
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in docs.schema.fields if f.name.lower() not in new and (keep_text or f.name != text_col)]
-    source = docs.select(F.col(f"`{text_col}`").alias("text"), F.struct(*[F.col(f"`{f.name}`") for f in kept] or [F.lit(0)]).alias("row"))
+    row = F.struct(*[F.col(f"`{f.name}`") for f in kept] or [F.lit(0)])
+    source = docs.select(F.col(f"`{text_col}`").alias("text"), row.alias("row"))
     schema = T.StructType([T.StructField("row", source.schema["row"].dataType), *fields])
     arrow = to_arrow_schema(T.StructType(list(fields)))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [describe(text.as_py() or "") for text in batch.column(0)]
-            columns = list(zip(*found, strict=True)) or [()] * len(arrow)
-            arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), *arrays], ["row", *arrow.names])
+            start, texts, chars = 0, [], 0
+            for end, text in enumerate(batch.column(0), 1):
+                texts.append(text.as_py() or "")
+                chars += len(texts[-1])
+                if chars < block_chars and end < batch.num_rows:
+                    continue
+                columns = zip(*describe(texts), strict=True)
+                arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(start, end - start), *arrays], ["row", *arrow.names])
+                start, texts, chars = end, [], 0
 
     out = source.mapInArrow(run, schema)
     return out.select(*[F.col("row")[f.name].alias(f.name) for f in kept], *[f.name for f in fields])
