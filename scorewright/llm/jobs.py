@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
-from scorewright.llm import line_dedup, personal_data, piece_encoding, quality_rules, secret_scan, sharding
+from scorewright.llm import decontamination, line_dedup, near_duplicates, personal_data, piece_encoding, quality_rules, secret_scan, sharding
 from scorewright.sources.tables import table_path
 
 
@@ -31,6 +31,19 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their two-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, tables_dir, "text"), words=2)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per document and benchmark item that it holds, with the edit distance and place in words."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = decontamination.with_leaks(_documents(spark, tables_dir, "text"), items)
+    leaks = found.select("doc_id", F.explode("leaks").alias("leak"))
+    return leaks.select("doc_id", F.col("leak.item").alias("item_id"), "leak.distance", "leak.first_word", "leak.n_words")
+
+
 def _joined(spans: Column) -> Column:
     one = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     return F.array_join(F.transform(spans, one), ",")
