@@ -6,9 +6,9 @@ overlapping sketches together, the smallest k values of two sketches' union
 estimate their Jaccard similarity, and what passes is verified on full sets.
 
 Equal sets are folded into one node first. Within a list, all nodes are paired
-with its most connected one; after links found so far are joined to components,
-only pairs of different components are left to try. So a family of thousands
-of copies costs a pair or so per member, and no list is capped.
+with its most connected one, so a family of thousands of copies costs a few pairs
+per member. Only nodes that this leaves in different components are compared with
+each other; no list is capped.
 """
 
 from __future__ import annotations
@@ -27,8 +27,12 @@ from scorewright.llm.texts import cut_lineage, mix, window_hashes, with_text_col
 SKETCH = 64
 #: Two sketches must share this part of their union's smallest values. A pair at similarity 0.8 misses it about once in a million.
 LEAST_OVERLAP = 36 / 64
+#: Part of a sketch by which the inverted lists go beyond what one shared value needs, so that links share that many.
+SPARE = 0.15
 #: Retained values are counted in this many slots, to tell rare from frequent ones.
 SLOTS = 1 << 20
+#: Up to so many ids are sent to all tasks to pick texts; beyond, texts are shuffled to the ids.
+MOST_BROADCAST = 1_000_000
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -55,8 +59,8 @@ def _slot(values: np.ndarray) -> np.ndarray:
 def _postings(nodes: DataFrame) -> DataFrame:
     """Inverted lists ``(value, node, n, weight)`` over the rarest retained values of each node.
 
-    Sketches that share s of k values share one of their k - s + 1 first values in
-    any common order; rare values first keep the lists short. ``weight`` grows with
+    Sketches that share s of k values share m of their k - s + m first values in any
+    common order; rare values first keep the lists short. ``weight`` grows with
     the frequency of a node's values, so it is largest in the middle of a family.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +82,7 @@ def _postings(nodes: DataFrame) -> DataFrame:
             for row, sketch in enumerate(batch.column(2)):
                 found = sketch.values.to_numpy()
                 times = counts[_slot(found)]
-                first = np.lexsort((found, times))[: len(found) - math.ceil(LEAST_OVERLAP * len(found)) + 1]
+                first = np.lexsort((found, times))[: len(found) - math.ceil(LEAST_OVERLAP * len(found)) + max(1, int(SPARE * len(found)))]
                 values.append(found[first])
                 of.append(np.full(len(first), row))
                 weights.append(np.full(len(first), np.log(times).mean()))
@@ -93,7 +97,15 @@ def _postings(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", "n", "sketch").mapInArrow(spread, f"value long, node {kind}, n long, weight double")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``(id, full)``: all shingles of the documents in ``ids``, made anew from their texts."""
+    if ids.count() <= MOST_BROADCAST:
+        ids = F.broadcast(ids)
+    field = T.StructField("full", T.ArrayType(T.LongType()))
+    return with_text_columns(docs.join(ids, "id", "left_semi"), [field], lambda text: (shingles(text, words),))
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     sketches = nodes.select("node", "sketch")
     sketched = pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sa")), "a").join(
@@ -103,10 +115,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
     likely = cut_lineage(sketched.where(both >= LEAST_OVERLAP * F.size(union)).select("a", "b"))
 
-    named = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).join(named, "id", "left_semi")
-    field = T.StructField("full", T.ArrayType(T.LongType()))
-    full = with_text_columns(texts, [field], lambda text: (shingles(text, words),))
+    full = _full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, words)
     checked = likely.join(full.select(F.col("id").alias("a"), F.col("full").alias("fa")), "a").join(
         full.select(F.col("id").alias("b"), F.col("full").alias("fb")), "b"
     )
@@ -154,7 +163,8 @@ def near_duplicates(
     """
     if percent < 80:
         raise ValueError("sketches find links of a similarity of 80 percent or more")
-    rows = cut_lineage(_sketches(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), words, "text"))
+    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    rows = cut_lineage(_sketches(docs, words, "text"))
     usable = rows.where("id is not null and n_shingles > 0")
     sets = usable.groupBy("n_shingles", "d1", "d2").agg(F.min("id").alias("node"))
     firsts = usable.join(sets.hint("rebalance"), ["n_shingles", "d1", "d2"]).where("id = node")
@@ -167,26 +177,36 @@ def near_duplicates(
     listed = postings.join(lists, "value")
     pair = [F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")]
     stars = listed.where(alike("n", "hub_n")).where("node <> hub").select(*pair).distinct()
-    links = cut_lineage(_verified(stars, nodes, docs, words, percent, id_col, text_col))
+    links = cut_lineage(_verified(stars, nodes, docs, words, percent))
     found = cut_lineage(connected(links))
 
-    # What the hubs left: nodes of one list that are in different components.
+    # What the hubs left: nodes of one list that are in different components. Both nodes of
+    # a link share several lists, so a node in too few of these lists has no links left.
     labelled = listed.join(found.hint("rebalance"), "node", "left").select(
         "value", "node", "n", F.coalesce("component", "node").alias("component"), "hub"
     )
     open_lists = labelled.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    labelled = cut_lineage(labelled.join(open_lists.select("value").hint("rebalance"), "value"))
-    other = labelled.select("value", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("component").alias("bc"), F.col("hub").alias("bh"))
-    rest = (
-        labelled.withColumnRenamed("node", "a")
-        .join(other, "value")
-        .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("bc")) & (F.col("a") != F.col("hub")) & (F.col("b") != F.col("hub")))
-        .where(alike("n", "bn"))
-        .select("a", "b")
-        .distinct()
+    open_nodes = (
+        labelled.join(open_lists.select("value").hint("rebalance"), "value")
+        .groupBy("node", "n", "component")
+        .agg(F.count(F.lit(1)).alias("shared"), F.collect_set("hub").alias("hubs"))
+        .where(F.col("shared") >= F.floor(SPARE * percent / 100 * F.least("n", F.lit(SKETCH))))
+    )
+    open_nodes = cut_lineage(open_nodes)
+    full = _full_sets(open_nodes.select(F.col("node").alias("id")).distinct(), docs, words).withColumnRenamed("id", "node")
+    # Nodes of one list have its hub in common. Their full sets are compared inside the join,
+    # which only gives out links: in a family near the limit most pairs are none.
+    left = cut_lineage(open_nodes.join(full, "node").select(F.explode("hubs").alias("hub"), "node", "n", "component", "full"))
+    right = left.select("hub", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "full")])
+    common = F.size(F.array_intersect("full", "other_full"))
+    is_link = (
+        (F.col("node") < F.col("other_node"))
+        & (F.col("component") != F.col("other_component"))
+        & alike("n", "other_n")
+        & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
     )
-    more = _verified(rest, nodes, docs, words, percent, id_col, text_col)
-    found = connected(more.union(found.select(F.col("node"), F.col("component"))))
+    more = left.join(right, (left["hub"] == right["hub"]) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+    found = connected(more.union(found.select("node", "component")))
 
     labels = sets.join(found, "node", "left").select("n_shingles", "d1", "d2", F.coalesce("component", "node").alias("component_id"))
     judged = rows.join(labels.hint("rebalance"), ["n_shingles", "d1", "d2"], "left")
