@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
-from scorewright.llm import decontamination, line_dedup, near_duplicates, personal_data, piece_encoding, quality_rules, secret_scan, sharding
+from scorewright.llm import decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding, quality_rules, secret_scan, sharding
 from scorewright.sources.tables import table_path
 
 
@@ -36,6 +36,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_documents(spark, tables_dir, "text"), words=2)
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under models of the corpus; a seventh of the documents is held out."""
+    return language_model.score_texts(_documents(spark, tables_dir, "text"), "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per document and benchmark item that it holds, with the edit distance and place in words."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
