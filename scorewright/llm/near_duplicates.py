@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.column import Column
 
 from scorewright.llm.texts import cut_lineage, mix, window_hashes, with_text_columns, word_hashes
 
@@ -105,15 +106,19 @@ def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     return with_text_columns(docs.join(ids, "id", "left_semi"), [field], lambda text: (shingles(text, words),))
 
 
+def _likely(a: str, b: str) -> Column:
+    """Whether two sketches hold enough of the smallest values of their union in common."""
+    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+    return F.size(F.array_intersect(union, F.array_intersect(a, b))) >= LEAST_OVERLAP * F.least(F.lit(SKETCH), F.size(F.array_union(a, b)))
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are similar enough."""
     sketches = nodes.select("node", "sketch")
     sketched = pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sa")), "a").join(
         sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sb")), "b"
     )
-    union = F.slice(F.array_sort(F.array_union("sa", "sb")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
-    likely = cut_lineage(sketched.where(both >= LEAST_OVERLAP * F.size(union)).select("a", "b"))
+    likely = cut_lineage(sketched.where(_likely("sa", "sb")).select("a", "b"))
 
     full = _full_sets(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs, words)
     checked = likely.join(full.select(F.col("id").alias("a"), F.col("full").alias("fa")), "a").join(
@@ -192,20 +197,23 @@ def near_duplicates(
         .agg(F.count(F.lit(1)).alias("shared"), F.collect_set("hub").alias("hubs"))
         .where(F.col("shared") >= F.floor(SPARE * percent / 100 * F.least("n", F.lit(SKETCH))))
     )
-    open_nodes = cut_lineage(open_nodes)
-    full = _full_sets(open_nodes.select(F.col("node").alias("id")).distinct(), docs, words).withColumnRenamed("id", "node")
-    # Nodes of one list have its hub in common. Their full sets are compared inside the join,
-    # which only gives out links: in a family near the limit most pairs are none.
-    left = cut_lineage(open_nodes.join(full, "node").select(F.explode("hubs").alias("hub"), "node", "n", "component", "full"))
-    right = left.select("hub", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "component", "full")])
+    # Nodes of one list have its hub in common. First, nodes stay whose sketch is near another
+    # one's; then full sets are compared inside the join. Both give out no pairs but links: in a
+    # family near the limit most pairs are none.
+    sketched = open_nodes.join(nodes.select("node", "n", "sketch"), ["node", "n"])
+    left = cut_lineage(sketched.select(F.explode("hubs").alias("hub"), "hubs", "node", "n", "component", "sketch"))
+    right = left.select("hub", *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "sketch")])
+    # Two nodes meet at every hub they share; only the smallest one counts.
+    once = F.col("hub") == F.array_min(F.array_intersect("hubs", "other_hubs"))
+    apart = (F.col("component") != F.col("other_component")) & alike("n", "other_n")
+    near = left.join(right.withColumnRenamed("hub", "other_hub"), (F.col("hub") == F.col("other_hub")) & apart & once & _likely("sketch", "other_sketch"), "left_semi").drop("sketch")
+    near = cut_lineage(near)
+    full = _full_sets(near.select(F.col("node").alias("id")).distinct(), docs, words).withColumnRenamed("id", "node")
+    left = near.join(full, "node")
+    right = left.select(F.col("hub").alias("other_hub"), *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "full")])
     common = F.size(F.array_intersect("full", "other_full"))
-    is_link = (
-        (F.col("node") < F.col("other_node"))
-        & (F.col("component") != F.col("other_component"))
-        & alike("n", "other_n")
-        & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
-    )
-    more = left.join(right, (left["hub"] == right["hub"]) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+    is_link = (F.col("node") < F.col("other_node")) & apart & once & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
+    more = left.join(right, (F.col("hub") == F.col("other_hub")) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
     found = connected(more.union(found.select("node", "component")))
 
     labels = sets.join(found, "node", "left").select("n_shingles", "d1", "d2", F.coalesce("component", "node").alias("component_id"))
