@@ -30,13 +30,13 @@ def _auc_from_histogram(hist: DataFrame, group_cols: list[str]) -> DataFrame:
     return (
         ranked.groupBy(*group_cols)
         .agg(
-            F.sum(F.col("events") * (F.col("non_events_below") + F.col("non_events") / F.lit(2.0))).alias("_num"),
+            F.sum(F.col("events").cast("double") * (F.col("non_events_below") + F.col("non_events") / F.lit(2.0))).alias("_num"),
             F.sum("events").alias("_b"),
             F.sum("non_events").alias("_g"),
         )
         .select(
             *group_cols,
-            F.when((F.col("_b") > 0) & (F.col("_g") > 0), F.col("_num") / (F.col("_b") * F.col("_g")))
+            F.when((F.col("_b") > 0) & (F.col("_g") > 0), F.col("_num") / (F.col("_b").cast("double") * F.col("_g")))
             .otherwise(F.lit(None).cast("double"))
             .alias("auc"),
         )

@@ -2,10 +2,8 @@
 
 The fit is Newton-Raphson on the binomial likelihood (no penalty), each
 iteration one distributed pass, with Wald standard errors, z values and
-p-values at the optimum. Before fitting, rows are collapsed to distinct WoE
-patterns per label with a row-count weight: WoE columns take only a few values each, so the
-table each iteration scans shrinks by orders of magnitude while the maximum
-likelihood estimate and its standard errors stay the same as for the raw rows.
+p-values at the optimum. Each pass adds up its sums per task, so rows are never
+shuffled. A step that would lower the likelihood is halved until it doesn't.
 
 Scoring is a single projection: bin, look up the WoE, add up the logit.
 """
@@ -32,11 +30,6 @@ def _q(c: str) -> Column:
     return F.col(f"`{c}`")
 
 
-def collapse_patterns(woe: DataFrame, features: list[str], label: str) -> DataFrame:
-    """Distinct (WoE pattern, label) rows with their count as ``_w``."""
-    return woe.groupBy(*[_q(f) for f in features], _q(label)).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-
-
 def _gram_checks(h: np.ndarray, features: list[str]) -> None:
     """Fail, naming the columns, when a feature is constant or the features are
     collinear with each other and the intercept.
@@ -66,12 +59,12 @@ def normal_two_sided_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _newton_sums(patterns: DataFrame, features: list[str], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _newton_sums(rows: DataFrame, features: list[str], beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """One pass at ``beta``: Hessian ``X'WX``, score ``X'(y - p)`` and deviance,
     folded per task with NumPy and summed across tasks."""
     k = len(features)
     size = (k + 1) * (k + 1) + (k + 1) + 1
-    sums = partial_sums(patterns, [*features, "_y", "_w"], logistic_kernel(beta), size)
+    sums = partial_sums(rows, [*features, "_y", "_w"], logistic_kernel(beta), size)
     h = sums[: (k + 1) * (k + 1)].reshape(k + 1, k + 1)
     g = sums[(k + 1) * (k + 1): -1]
     return h, g, float(sums[-1])
@@ -81,12 +74,15 @@ def fit_logistic(woe: DataFrame, features: list[str], label: str, params: Scorec
     """Unpenalised maximum-likelihood logistic fit with an intercept.
 
     Newton-Raphson (iteratively reweighted least squares) from zero: every
-    iteration is one pass over the collapsed pattern table giving ``X'WX`` and
-    the score vector; the small ``(k+1) x (k+1)`` system is solved on the
-    driver. The first pass, at constant weights, also checks the design for
-    constant and collinear columns. Standard errors are
-    ``sqrt(diag((X'WX)^-1))`` at the optimum, ``z = coef / se`` and
-    ``p = 2 (1 - Phi(|z|))``.
+    iteration is one pass over the rows giving ``X'WX``, the score vector and the
+    deviance; the small ``(k+1) x (k+1)`` system is solved on the driver. The
+    first pass, at constant weights, also checks the design for constant and
+    collinear columns. Standard errors are ``sqrt(diag((X'WX)^-1))`` at the
+    optimum, ``z = coef / se`` and ``p = 2 (1 - Phi(|z|))``.
+
+    Data are separated when, on the way up, the rows stop telling anything about
+    some direction: all their fitted probabilities along it reach 0 or 1. The size
+    of a coefficient plays no part.
 
     Returns ``term, coef, std_err, z, p_value`` with ``const`` first. Raises,
     naming the columns, when a column is constant or collinear, or when the
@@ -94,45 +90,40 @@ def fit_logistic(woe: DataFrame, features: list[str], label: str, params: Scorec
     """
     if not features:
         raise ValueError("cannot fit the scorecard without features")
-    patterns = collapse_patterns(woe, features, label).withColumnRenamed(label, "_y").persist()
+    rows = woe.select(*[_q(f) for f in features], _q(label).alias("_y"), F.lit(1.0).alias("_w")).persist()
     try:
-        k = len(features)
-        beta = np.zeros(k + 1)
-        converged = False
-        h = None
-        for it in range(params.max_iter + 1):
-            h, g, _ = _newton_sums(patterns, features, beta)
-            if it == 0:
-                _gram_checks(h, features)
-                n, events = h[0, 0] * 4.0, g[0] + h[0, 0] * 2.0  # at beta = 0: weight 1/4, residual y - 1/2
-                if events <= 0.5 or events >= n - 0.5:
-                    raise ValueError("cannot fit the scorecard: the label has a single class")
-            try:
-                step = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                step = np.linalg.lstsq(h, g, rcond=None)[0]
-            beta = beta + step
-            if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > params.max_abs_coef:
-                break
+        beta = np.zeros(len(features) + 1)
+        h, g, deviance = _newton_sums(rows, features, beta)
+        _gram_checks(h, features)
+        n, events = h[0, 0] * 4.0, g[0] + h[0, 0] * 2.0  # at beta = 0: weight 1/4, residual y - 1/2
+        if events <= 0.5 or events >= n - 0.5:
+            raise ValueError("cannot fit the scorecard: the label has a single class")
+        scale = np.sqrt(np.diag(h))
+        informed = np.linalg.eigvalsh(h / np.outer(scale, scale))[0]
+        while True:
+            values, directions = np.linalg.eigh(h / np.outer(scale, scale))
+            if values[0] < 1e-9 * informed:
+                along = np.abs(directions[1:, 0])
+                apart = [f for f, a in zip(features, along) if a > 0.01 * max(along.max(), 1e-12)]
+                raise ValueError(f"the likelihood has no finite maximum (separated data) for columns {apart}")
+            step = np.linalg.solve(h, g)
             if np.max(np.abs(step)) <= params.tol * (1.0 + np.max(np.abs(beta))):
-                converged = True
                 break
-        if not converged:
-            big = [f for f, b in zip(features, beta[1:]) if not math.isfinite(b) or abs(b) > 10]
-            raise ValueError(
-                f"the likelihood has no finite maximum (separated data) for columns {big or features}"
-            )
-        # The last step was below tolerance, so the Hessian of that pass is the
-        # one at the optimum to well within the stated accuracy.
+            ahead = _newton_sums(rows, features, beta + step)
+            while not ahead[2] <= deviance * (1 + 1e-12) and np.max(np.abs(step)) > params.tol:
+                step = step / 2
+                ahead = _newton_sums(rows, features, beta + step)
+            beta = beta + step
+            h, g, deviance = ahead
         cov = np.linalg.inv(h)
         se = np.sqrt(np.maximum(np.diag(cov), 0.0))
     finally:
-        patterns.unpersist()
-    rows = []
+        rows.unpersist()
+    table = []
     for term, c, s in zip([CONST, *features], beta, se):
         z = c / s if s > 0 else float("nan")
-        rows.append((term, float(c), float(s), float(z), normal_two_sided_p(z)))
-    return pd.DataFrame(rows, columns=COEF_COLUMNS)
+        table.append((term, float(c), float(s), float(z), normal_two_sided_p(z)))
+    return pd.DataFrame(table, columns=COEF_COLUMNS)
 
 
 def logit_expression(coefs: pd.DataFrame, bins: pd.DataFrame, woe: pd.DataFrame, digits: int,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,7 @@ class ScorecardParams:
     p_value_threshold: float = 0.05
 
     # Logistic fit.
-    max_iter: int = 50
     tol: float = 1e-10
-    # A coefficient beyond this size on a WoE scale means the likelihood keeps
-    # rising without bound (separated data).
-    max_abs_coef: float = 50.0
 
     # Points scaling.
     pdo: float = 20.0
@@ -59,7 +55,6 @@ class ScorecardParams:
     # sub-groups before any per-group ordering.
     rows_per_salt: int = 1_000_000
 
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "ScorecardParams":
         return replace(self, **changes)

@@ -257,10 +257,6 @@ def default_run(spark: SparkSession, base: str) -> DataFrame:
     return feature_engineering_run(spark, base)
 
 
-def sink_reports(spark: SparkSession, df: DataFrame, path: str) -> None:
-    sinks.write_csv_report(df, path)
-
-
 PSI_SCHEMA = "position int, feature string, psi double, n_bins int"
 
 

@@ -30,11 +30,6 @@ def scan_projected(spark: SparkSession, base: str) -> DataFrame:
     return tb.read_projected(spark, base, tb.BUREAU)
 
 
-def scan_projected_all(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    """Every history table projected to its rollup's columns."""
-    return tb.read_history(spark, base)
-
-
 def semi_join_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Bureau rows whose applicant is in the applicant table."""
     bureau = tb.read_table(spark, base, tb.BUREAU)

@@ -147,13 +147,6 @@ def fit_scorecard(
     return fitted
 
 
-def release(fitted: FittedScorecard) -> None:
-    """Drop cached stage tables of a fit made without a stage folder."""
-    for df in (fitted.binned, fitted.woe_table):
-        if df is not None and df.storageLevel.useMemory | df.storageLevel.useDisk:
-            df.unpersist()
-
-
 def _py(v, dtype):
     if v is None:
         return None
@@ -161,7 +154,7 @@ def _py(v, dtype):
         return [_py(x, None) for x in v]
     if isinstance(v, np.generic):
         v = v.item()
-    if isinstance(v, float) and math.isnan(v) and not isinstance(dtype, T.DoubleType):
+    if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(dtype, T.DoubleType) and isinstance(v, int):
         return float(v)

@@ -58,7 +58,3 @@ def stage_shapes_report(spark: SparkSession, base: str) -> DataFrame:
         df = spark.read.parquet(prepared.paths[name])
         rows.append((name, df.count(), len(df.columns)))
     return spark.createDataFrame(rows, SHAPES_SCHEMA)
-
-
-def split_table(prepared, which: str) -> DataFrame:
-    return prepared.matrix.filter(F.col("split") == which).drop("split")

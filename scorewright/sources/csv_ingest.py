@@ -4,8 +4,7 @@ The upload table holds one row per line: ``file_name, line_no, line``. Only
 files whose name ends in ``.csv`` are converted; line 1 is the header.
 
 * Fields are split at commas outside double quotes; quoted fields lose their
-  outer quotes and a doubled quote becomes one (Python's ``csv`` module,
-  called once per Arrow batch).
+  outer quotes and a doubled quote becomes one.
 * An empty field, ``NA``, ``N/A``, ``NaN``, ``null`` or ``None`` is null,
   quoted or not; ``XNA`` stays text.
 * A column whose non-null values all parse as integers is BIGINT, else DOUBLE
@@ -21,11 +20,7 @@ file has its own schema.
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,14 +35,17 @@ STATUS_SCHEMA = T.StructType([
 ])
 
 
-def _split_line(line: str) -> list[str]:
-    rows = list(csv.reader(io.StringIO(line), delimiter=",", quotechar='"', doublequote=True, strict=False))
-    return rows[0] if rows else [""]
+# A field behind its comma: quoted (with doubled quotes inside, up to the end if never closed) or plain.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|\z)|[^,]*)'
+_QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?([^,]*)\z'
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_csv_line(lines: pd.Series) -> pd.Series:
-    return lines.map(lambda s: None if s is None else _split_line(s))
+def split_csv_line(line: Column) -> Column:
+    """The fields of one line, unquoted."""
+    unquoted = lambda x: F.concat(F.replace(F.regexp_extract(x, _QUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(x, _QUOTED, 2))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.transform(fields, lambda x: F.when(x.startswith('"'), unquoted(x)).otherwise(x))
 
 
 def parse_lines(uploads: DataFrame) -> DataFrame:
@@ -91,7 +89,7 @@ def infer_layout(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     trimmed = F.trim(F.col("value"))
     is_int = trimmed.rlike(r"^[+-]?[0-9]+$") & F.expr("try_cast(trim(value) AS BIGINT)").isNotNull()
-    is_num = F.expr("try_cast(trim(value) AS DOUBLE)").isNotNull()
+    is_num = trimmed.rlike(_NUMBER)
     types = cells.filter(F.col("value").isNotNull()).groupBy("file_name", "idx").agg(
         F.bool_and(is_int).alias("all_int"), F.bool_and(is_num).alias("all_num")
     )
@@ -123,8 +121,8 @@ def _unique_names(names: list[str]) -> list[str]:
 
 
 def stem(file_name: str) -> str:
-    base = file_name.rsplit("/", 1)[-1]
-    return base[: -len(".csv")] if base.endswith(".csv") else base
+    """The file's path without its ending, so that files of one name in two folders stay apart."""
+    return file_name.removesuffix(".csv").split("://", 1)[-1].strip("/")
 
 
 def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, tables_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def test_convert_uploads(spark):
     assert status["in/good.csv"]["status"] == "converted"
     assert status["in/good.csv"]["n_rows"] == 4 and status["in/good.csv"]["n_columns"] == 4
     assert status["in/broken.csv"]["status"] == "error" and status["in/broken.csv"]["n_rows"] is None
-    table = spark.read.parquet(f"{out}/tables/good.parquet")
+    table = spark.read.parquet(f"{out}/tables/in/good.parquet")
     assert [f.dataType.simpleString() for f in table.schema.fields] == ["bigint", "string", "double", "string"]
     rows = {r["id"]: r for r in table.collect()}
     assert rows[1]["name"] == 'x "q"' and rows[1]["note"] == "XNA"
@@ -32,3 +32,22 @@ def test_convert_uploads(spark):
     assert rows[4]["amount"] is None and rows[4]["note"] is None
     errors = spark.read.parquet(f"{out}/errors").collect()
     assert [r["file_name"] for r in errors] == ["in/broken.csv"]
+
+
+def test_odd_lines_stay_in_their_file(spark, tmp_path):
+    long = "z" * 140_000
+    rows = [  # made up: codes that look like Java numbers, a carriage return inside a line, a very long field
+        ("a/x.csv", 1, "id,code"),
+        ("a/x.csv", 2, "1,12D"),
+        ("a/x.csv", 3, "2,7F"),
+        ("b/x.csv", 1, "id,text"),
+        ("b/x.csv", 2, '3,"one ""quoted"", with\rreturn"'),
+        ("b/x.csv", 3, f",{long}"),
+    ]
+    uploads = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    status = convert_uploads(spark, uploads, str(tmp_path))
+    assert {r["status"] for r in status.collect()} == {"converted"}
+    first = spark.read.parquet(f"{tmp_path}/tables/a/x.parquet")
+    assert sorted(map(tuple, first.collect())) == [(1, "12D"), (2, "7F")]
+    second = {r["id"]: r["text"] for r in spark.read.parquet(f"{tmp_path}/tables/b/x.parquet").collect()}
+    assert second == {3: 'one "quoted", with\rreturn', None: long}
