@@ -174,12 +174,12 @@ def near_duplicates(
     sets = usable.groupBy("n_shingles", "d1", "d2").agg(F.min("id").alias("node"))
     firsts = usable.join(sets.hint("rebalance"), ["n_shingles", "d1", "d2"]).where("id = node")
     nodes = cut_lineage(firsts.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node", "n", "sketch"]))
-    postings = cut_lineage(_postings(nodes))
+    postings = _postings(nodes)
 
     alike = lambda x, y: (100 * F.col(x) >= percent * F.col(y)) & (100 * F.col(y) >= percent * F.col(x))
     lists = postings.groupBy("value").agg(F.max(F.struct("weight", "node", "n")).alias("hub"), F.count(F.lit(1)).alias("size"))
     lists = lists.where("size > 1").select("value", F.col("hub.node").alias("hub"), F.col("hub.n").alias("hub_n")).hint("rebalance")
-    listed = postings.join(lists, "value")
+    listed = cut_lineage(postings.join(lists, "value"))  # most values are in one list only and go here
     pair = [F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")]
     stars = listed.where(alike("n", "hub_n")).where("node <> hub").select(*pair).distinct()
     links = cut_lineage(_verified(stars, nodes, docs, words, percent))
@@ -201,12 +201,12 @@ def near_duplicates(
     # one's; then full sets are compared inside the join. Both give out no pairs but links: in a
     # family near the limit most pairs are none.
     sketched = open_nodes.join(nodes.select("node", "n", "sketch"), ["node", "n"])
-    left = cut_lineage(sketched.select(F.explode("hubs").alias("hub"), "hubs", "node", "n", "component", "sketch"))
-    right = left.select("hub", *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "sketch")])
+    left = sketched.select(F.explode("hubs").alias("hub"), "hubs", "node", "n", "component", "sketch")
+    right = left.select(F.col("hub").alias("other_hub"), *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "sketch")])
     # Two nodes meet at every hub they share; only the smallest one counts.
     once = F.col("hub") == F.array_min(F.array_intersect("hubs", "other_hubs"))
     apart = (F.col("component") != F.col("other_component")) & alike("n", "other_n")
-    near = left.join(right.withColumnRenamed("hub", "other_hub"), (F.col("hub") == F.col("other_hub")) & apart & once & _likely("sketch", "other_sketch"), "left_semi").drop("sketch")
+    near = left.join(right, (F.col("hub") == F.col("other_hub")) & apart & once & _likely("sketch", "other_sketch"), "left_semi").drop("sketch")
     near = cut_lineage(near)
     full = _full_sets(near.select(F.col("node").alias("id")).distinct(), docs, words).withColumnRenamed("id", "node")
     left = near.join(full, "node")
