@@ -193,10 +193,18 @@ def near_duplicates(
     open_lists = labelled.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_nodes = (
         labelled.join(open_lists.select("value").hint("rebalance"), "value")
+        .groupBy("node", "n", "component", "hub")
+        .agg(F.count(F.lit(1)).alias("lists"))
         .groupBy("node", "n", "component")
-        .agg(F.count(F.lit(1)).alias("shared"), F.collect_set("hub").alias("hubs"))
-        .where(F.col("shared") >= F.floor(SPARE * percent / 100 * F.least("n", F.lit(SKETCH))))
+        .agg(F.sum("lists").alias("shared"), F.sort_array(F.collect_list(F.struct("lists", "hub"))).alias("hubs"))
+        .withColumn("least", F.floor(SPARE * percent / 100 * F.least("n", F.lit(SKETCH))))
+        .where(F.col("shared") >= F.col("least"))
     )
+    # Hubs of few lists go while they make up less than half of what a link shares: two nodes
+    # of a link still have one in common.
+    upto = lambda k: F.aggregate(F.slice("hubs", 1, k + 1), F.lit(0).cast("long"), lambda total, x: total + x["lists"])
+    kept = F.filter("hubs", lambda x, k: upto(k) > F.floor((F.col("least") - 1) / 2))
+    open_nodes = open_nodes.select("node", "n", "component", F.transform(kept, lambda x: x["hub"]).alias("hubs"))
     # Nodes of one list have its hub in common. First, nodes stay whose sketch is near another
     # one's; then full sets are compared inside the join. Both give out no pairs but links: in a
     # family near the limit most pairs are none.
