@@ -3,8 +3,8 @@
 Each history table is rolled up by one ``groupBy(key).agg(...)``: Spark runs a
 partial aggregate before the shuffle, so an applicant owning a third of a
 table still sends one row per map task. The only ordered aggregate, the mean
-of the last ``n`` rows, is computed with a salted two-stage window (see
-:func:`mean_of_last_n`) for the same reason.
+of the last ``n`` rows, ranks rows in a window that Spark limits to ``n`` rows
+per key and map task before the shuffle.
 
 Semantics: a count counts non-null values of its
 column, a sum over only nulls is 0, a mean or max over only nulls is null,
@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorewright.params import DEFAULT_PARAMS, ScorecardParams
 from scorewright.sources import tables as tb
 
 
@@ -154,53 +153,25 @@ def _order_cols(spec: LastN, descending: bool) -> list[Column]:
     return out
 
 
-def last_n_rows(
-    df: DataFrame,
-    key: str,
-    spec: LastN,
-    rows_per_salt: int = DEFAULT_PARAMS.rows_per_salt,
-) -> DataFrame:
+def last_n_rows(df: DataFrame, key: str, spec: LastN) -> DataFrame:
     """The last ``spec.n`` rows of every non-null key in ``spec.order``
     (columns: key, the order columns and the measure).
 
-    The plan never puts a whole group into one window: a key with more than
-    ``rows_per_salt`` rows (found by a partial aggregate; the hot-key table
-    holds at most ``rows / rows_per_salt`` keys, so its broadcast is bounded)
-    is split by a hash of the ordering columns into
-    ``ceil(rows / rows_per_salt)`` sub-groups; each sub-group keeps its last
-    ``n`` rows, and a second window ranks the at most ``n * sub-groups``
-    survivors per key. Rows tied in the order must be identical, so they share
-    a sub-group and the result is deterministic.
+    Spark limits each key to ``n`` rows per map task before the shuffle
+    (``WindowGroupLimit``), so a key that owns a third of the table sends only
+    ``n`` rows per task to its window. Rows tied in the order must be identical.
     """
     cols = [key, *spec.order, spec.column]
+    newest_first = Window.partitionBy(key).orderBy(*_order_cols(spec, descending=True))
     rows = df.filter(F.col(key).isNotNull()).select(*cols)
-    counts = rows.groupBy(key).count()
-    hot = counts.filter(F.col("count") > rows_per_salt).select(
-        key, F.ceil(F.col("count") / F.lit(rows_per_salt)).cast("long").alias("_n_salt")
-    )
-    salted = rows.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_n_salt").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in spec.order]), F.col("_n_salt"))
-        ),
-    )
-    w1 = Window.partitionBy(key, "_salt").orderBy(*_order_cols(spec, descending=True))
-    survivors = salted.withColumn("_rn", F.row_number().over(w1)).filter(F.col("_rn") <= spec.n)
-    w2 = Window.partitionBy(key).orderBy(*_order_cols(spec, descending=True))
-    last = survivors.withColumn("_rn2", F.row_number().over(w2)).filter(F.col("_rn2") <= spec.n)
-    return last.select(*cols)
-
-
-def mean_of_last_n(
-    df: DataFrame,
-    key: str,
-    spec: LastN,
-    rows_per_salt: int = DEFAULT_PARAMS.rows_per_salt,
-) -> DataFrame:
+    return rows.withColumn("_rn", F.row_number().over(newest_first)).filter(F.col("_rn") <= spec.n).select(*cols)
+
+
+def mean_of_last_n(df: DataFrame, key: str, spec: LastN) -> DataFrame:
     """One row per non-null key: mean of the non-null ``spec.column`` among the
     last ``spec.n`` rows of the key in ``spec.order`` (nulls are skipped after
-    the last rows are chosen). See :func:`last_n_rows` for the skew handling."""
-    return last_n_rows(df, key, spec, rows_per_salt).groupBy(key).agg(F.avg(spec.column).alias(spec.name))
+    the last rows are chosen)."""
+    return last_n_rows(df, key, spec).groupBy(key).agg(F.avg(spec.column).alias(spec.name))
 
 
 def rollup(
@@ -208,7 +179,6 @@ def rollup(
     spec: RollupSpec,
     key: str = "SK_ID_CURR",
     cohort_keys: DataFrame | None = None,
-    rows_per_salt: int = DEFAULT_PARAMS.rows_per_salt,
 ) -> DataFrame:
     """Roll one history table up to one row per key.
 
@@ -221,7 +191,7 @@ def rollup(
     exprs = [_sum0(rows, a) if a.fn == "sum0" else _agg_expr(a) for a in spec.aggs]
     out = rows.groupBy(key).agg(*exprs) if exprs else rows.select(key).distinct()
     if spec.last_n is not None:
-        last = mean_of_last_n(rows, key, spec.last_n, rows_per_salt)
+        last = mean_of_last_n(rows, key, spec.last_n)
         out = out.join(last, key, "inner")
     if cohort_keys is not None and spec.cohort_only:
         out = semi_join_cohort(out, cohort_keys, key)
@@ -241,7 +211,6 @@ def feature_matrix(
     history: dict[str, DataFrame],
     key: str = "SK_ID_CURR",
     specs: Sequence[RollupSpec] = FEATURE_SPECS,
-    params: ScorecardParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Every applicant row with its own columns and the rolled-up features.
 
@@ -252,7 +221,7 @@ def feature_matrix(
     for spec in specs:
         # The left join already drops rollup keys that are no applicant, so the
         # cohort restriction of some rollups would only cost another join here.
-        r = rollup(history[spec.table], spec, key, None, params.rows_per_salt)
+        r = rollup(history[spec.table], spec, key)
         out = left_join_features(out, r, key)
     return out
 

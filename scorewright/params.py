@@ -51,11 +51,6 @@ class ScorecardParams:
     ref_score: float = 100.0
     ref_odds: float = 1.0
 
-    # Skew handling: a group with more rows than this is split into salted
-    # sub-groups before any per-group ordering.
-    rows_per_salt: int = 1_000_000
-
-
     def with_(self, **changes) -> "ScorecardParams":
         return replace(self, **changes)
 

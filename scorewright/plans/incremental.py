@@ -46,7 +46,7 @@ def refresh_features(spark: SparkSession, applications: DataFrame, history: dict
     if n:
         apps = applications.join(touched, key, "left_semi")
         hist = {name: ru.semi_join_cohort(h.drop("loaded_at"), touched, key) for name, h in history.items()}
-        table.write(ru.feature_matrix(apps, hist, key, ru.FEATURE_SPECS, params), version)
+        table.write(ru.feature_matrix(apps, hist, key), version)
     touched.unpersist()
     return n
 

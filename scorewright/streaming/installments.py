@@ -2,8 +2,8 @@
 
 The stored state per applicant is mergeable: the count and sum of non-null
 payments and the last three rows in payment order. Each micro-batch folds its
-rows into partial states (a partial aggregate, and the salted last-rows
-window of the batch rollup, so a hot applicant never sits in one task),
+rows into partial states (a partial aggregate, and the last-rows window of
+the batch rollup, which limits a hot applicant's rows before the shuffle),
 merges them with the stored states of the applicants it touched, and
 upserts the result. Late rows that sort among an applicant's last three
 replace older ones; repeated rows count each time they arrive.

@@ -13,7 +13,7 @@ from scorewright.operators import rollups as ru
 from scorewright.operators import sampling as sm
 
 
-def test_last_n_salted_equals_plain(spark):
+def test_mean_of_last_n_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = []
     pid = 0
@@ -28,18 +28,16 @@ def test_last_n_salted_equals_plain(spark):
     df = spark.createDataFrame(rows, "SK_ID_CURR bigint, AMT_PAYMENT double, DAYS_INSTALMENT bigint, "
                                      "DAYS_ENTRY_PAYMENT bigint, SK_ID_PAYMENT bigint").repartition(5)
     spec = ru.INSTALLMENTS_SPEC.last_n
-    salted = {r[0]: r[1] for r in ru.mean_of_last_n(df, "SK_ID_CURR", spec, rows_per_salt=10).collect()}
-    plain = {r[0]: r[1] for r in ru.mean_of_last_n(df, "SK_ID_CURR", spec, rows_per_salt=10**9).collect()}
+    found = {r[0]: r[1] for r in ru.mean_of_last_n(df, "SK_ID_CURR", spec).collect()}
     pdf = pd.DataFrame(rows, columns=["k", "p", "d", "e", "i"]).dropna(subset=["k"])
     pdf["e_key"] = pdf["e"].fillna(-(10**12))
     brute = {}
     for k, g in pdf.groupby("k"):
         last = g.sort_values(["d", "e_key", "i"]).tail(3)["p"].dropna()
         brute[int(k)] = float(last.mean()) if len(last) else None
-    assert salted.keys() == plain.keys() == brute.keys()
+    assert found.keys() == brute.keys()
     for k in brute:
-        assert salted[k] == pytest.approx(brute[k]) if brute[k] is not None else salted[k] is None
-        assert plain[k] == pytest.approx(brute[k]) if brute[k] is not None else plain[k] is None
+        assert found[k] == pytest.approx(brute[k]) if brute[k] is not None else found[k] is None
 
 
 def test_running_totals_match_cumsum(spark):

@@ -21,6 +21,14 @@ def test_rollups_aggregate_before_the_shuffle(spark, data_dir):
     assert "PushedFilters: [IsNotNull(SK_ID_CURR)]" in plan
 
 
+def test_installments_rollup_scans_twice_and_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = _plan(history_jobs.rollup_installments(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("FileScan parquet") == 2
+    assert plan.count("Exchange hashpartitioning") == 2
+    limit = plan.index("WindowGroupLimit", plan.index("Window ["))
+    assert "Partial" in plan[limit:]
+
+
 def test_scoring_is_one_projection(spark):
     df = spark.createDataFrame([(1, 0.5, "a"), (2, None, "b")], "SK_ID_CURR bigint, x double, c string")
     bins = pd.DataFrame({
