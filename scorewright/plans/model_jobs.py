@@ -269,15 +269,21 @@ def score_applicants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_csv_report(spark: SparkSession, base: str) -> DataFrame:
-    """Write the metrics row and the points table as CSV; return the points
-    file read back with its types."""
+    """Write the metrics row of the train and test splits and the points table
+    of the scorecard over all applicants as CSV; return the points file read
+    back with its types."""
     root, res = _full_run(spark, base, "sink_csv_report")
-    return sinks.read_csv_report(spark, f"{root}/model/points_csv", pt.POINTS_SCHEMA)
+    sinks.write_csv_report(res.metrics, f"{root}/metrics")
+    sinks.write_csv_report(scorecard_points(spark, base), f"{root}/scorecard_points")
+    return sinks.read_csv_report(spark, f"{root}/scorecard_points", pt.POINTS_SCHEMA)
 
 
 def sink_parquet(spark: SparkSession, base: str) -> DataFrame:
-    """Write the feature matrix (replacing earlier output) and return it read back;
-    the run's other stage tables are written the same way."""
+    """Write the stage tables of data processing (splits, features, labels) and
+    feature engineering (bins, IV-filtered bins, WoE tables) and the feature
+    matrix of all applicants; return the matrix read back."""
     root = run_dir(spark, "sink_parquet")
-    run_data_processing(spark, base, f"{root}/data", P)
+    prepared = run_data_processing(spark, base, f"{root}/data", P)
+    train = spark.read.parquet(prepared.paths["x_train"]).join(spark.read.parquet(prepared.paths["y_train"]), P.key, "inner")
+    feature_engineering(spark, train, f"{root}/features", P)
     return sinks.write_parquet(build_feature_matrix(spark, base, P), f"{root}/feature_matrix")

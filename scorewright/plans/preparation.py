@@ -9,6 +9,7 @@ never changes its features.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from scorewright.operators.quality import validate_applications
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
 from scorewright.sources import tables as tb
 
+log = logging.getLogger(__name__)
+
 
 def load_applications(spark: SparkSession, base: str) -> DataFrame:
     return tb.read_table(spark, base, tb.APPLICATIONS)
@@ -29,7 +32,7 @@ def build_feature_matrix(spark: SparkSession, base: str, params: ScorecardParams
                          applications: DataFrame | None = None) -> DataFrame:
     """Applicants with their own columns and the 19 rolled-up features."""
     apps = applications if applications is not None else load_applications(spark, base)
-    return ru.feature_matrix(apps, tb.read_history(spark, base), params.key, ru.FEATURE_SPECS, params)
+    return ru.feature_matrix(apps, tb.read_history(spark, base), params.key)
 
 
 def draw_split(applications: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> DataFrame:
@@ -63,7 +66,7 @@ def data_processing_run(spark: SparkSession, base: str, stage_dir: str,
     split = spark.read.parquet(f"{stage_dir}/split")
     sampled_apps = valid.join(split.select(key, "split"), key, "inner")
     # Rollups see every history row; one build serves both splits.
-    matrix = ru.feature_matrix(sampled_apps, tb.read_history(spark, base), key, ru.FEATURE_SPECS, params)
+    matrix = ru.feature_matrix(sampled_apps, tb.read_history(spark, base), key)
     matrix.write.mode("overwrite").partitionBy("split").parquet(f"{stage_dir}/matrix")
     matrix = spark.read.parquet(f"{stage_dir}/matrix")
     cols = [c for c in matrix.columns if c != "split"]
@@ -72,7 +75,7 @@ def data_processing_run(spark: SparkSession, base: str, stage_dir: str,
     for which in ("train", "test"):
         part = matrix.filter(F.col("split") == which)
         tables = {
-            f"applications_{which}": split.filter(F.col("split") == which).select(key, label),
+            f"applications_{which}": part.select(*apps.columns),
             f"x_{which}": part.select(*[c for c in cols if c != label]),
             f"y_{which}": part.select(key, label),
         }
@@ -84,5 +87,7 @@ def data_processing_run(spark: SparkSession, base: str, stage_dir: str,
     for which in ("train", "test"):
         shapes.append((f"x_{which}", int(counts.get(which, 0)), len(cols) - 1))
         shapes.append((f"y_{which}", int(counts.get(which, 0)), 2))
+    for name, rows, columns in shapes:
+        log.info("%s: %d rows, %d columns", name, rows, columns)
     matrix = matrix.select(*cols, "split")
     return PreparedData(split, matrix, paths, shapes)
