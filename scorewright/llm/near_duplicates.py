@@ -208,17 +208,21 @@ def near_duplicates(
     # Nodes of one list have its hub in common. First, nodes stay whose sketch is near another
     # one's; then full sets are compared inside the join. Both give out no pairs but links: in a
     # family near the limit most pairs are none.
-    sketched = open_nodes.join(nodes.select("node", "n", "sketch"), ["node", "n"])
-    left = sketched.select(F.explode("hubs").alias("hub"), "hubs", "node", "n", "component", "sketch")
-    right = left.select(F.col("hub").alias("other_hub"), *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "sketch")])
+    # Half of each hash will do for the sketches here, and both sides of the join read one shuffle.
+    short = nodes.select("node", "n", F.transform("sketch", lambda x: F.shiftright(x, 32).cast("int")).alias("sketch"))
+    sketched = open_nodes.join(short, ["node", "n"]).select(F.explode("hubs").alias("hub"), "hubs", "node", "n", "component", "sketch")
+    x, y = sketched.alias("x"), sketched.alias("y")
     # Two nodes meet at every hub they share; only the smallest one counts.
-    once = F.col("hub") == F.array_min(F.array_intersect("hubs", "other_hubs"))
-    apart = (F.col("component") != F.col("other_component")) & alike("n", "other_n")
-    near = left.join(right, (F.col("hub") == F.col("other_hub")) & apart & once & _likely("sketch", "other_sketch"), "left_semi").drop("sketch")
+    met = lambda hub, hubs, other: F.col(hub) == F.array_min(F.array_intersect(hubs, other))
+    differ = (F.col("x.node") != F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & alike("x.n", "y.n")
+    near = x.join(y, (F.col("x.hub") == F.col("y.hub")) & differ & met("x.hub", "x.hubs", "y.hubs") & _likely("x.sketch", "y.sketch"), "left_semi")
+    near = near.select("hub", "hubs", "node", "n", "component")
     near = cut_lineage(near)
     full = _full_sets(near.select(F.col("node").alias("id")).distinct(), docs, words).withColumnRenamed("id", "node")
     left = near.join(full, "node")
     right = left.select(F.col("hub").alias("other_hub"), *[F.col(c).alias(f"other_{c}") for c in ("hubs", "node", "n", "component", "full")])
+    apart = (F.col("component") != F.col("other_component")) & alike("n", "other_n")
+    once = met("hub", "hubs", "other_hubs")
     common = F.size(F.array_intersect("full", "other_full"))
     is_link = (F.col("node") < F.col("other_node")) & apart & once & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
     more = left.join(right, (F.col("hub") == F.col("other_hub")) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
