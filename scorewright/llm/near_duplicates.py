@@ -1,7 +1,7 @@
 """Near-duplicate documents by bottom-k sketches from one hash function.
 
 A document is the set of its word shingles, hashed once. Its sketch is the k
-smallest hashes. Inverted lists of retained values bring documents with
+smallest hashes. Inverted lists of retained values, two at a time, bring documents with
 overlapping sketches together, the smallest k values of two sketches' union
 estimate their Jaccard similarity, and what passes is verified on full sets.
 
@@ -28,6 +28,8 @@ from scorewright.llm.texts import cut_lineage, mix, window_hashes, with_text_col
 SKETCH = 64
 #: Two sketches must share this part of their union's smallest values. A pair at similarity 0.8 misses it about once in a million.
 LEAST_OVERLAP = 36 / 64
+#: Part of its pairs of neighbouring values that a sketch shares with one at similarity 0.8: 0.7 on average, less than this about once in 100,000 links.
+LEAST_PAIRS = 0.3
 #: Part of a sketch by which the inverted lists go beyond what one shared value needs, so that links share that many.
 SPARE = 0.15
 #: Retained values are counted in this many slots, to tell rare from frequent ones.
@@ -57,17 +59,29 @@ def _slot(values: np.ndarray) -> np.ndarray:
     return (mix(values.view(np.uint64)) % np.uint64(SLOTS)).astype(np.int64)
 
 
+def _pairs(sketch: pa.ListScalar) -> np.ndarray:
+    """A hash of each two neighbouring values of a sketch."""
+    values = sketch.values.to_numpy().view(np.uint64)
+    return mix(values[:-1] * np.uint64(3) + values[1:]).view(np.int64)
+
+
 def _postings(nodes: DataFrame) -> DataFrame:
-    """Inverted lists ``(value, node, n, weight)`` over the rarest retained values of each node.
+    """Inverted lists ``(value, node, n, weight)`` over the rarest pairs of neighbouring retained values of each node.
+
+    Single shingles are met in more and more unrelated texts as a corpus grows; two that are
+    also neighbours in the order of hashes hardly are. Sets with one shingle have no pair
+    and no links but to equal sets.
 
-    Sketches that share s of k values share m of their k - s + m first values in any
-    common order; rare values first keep the lists short. ``weight`` grows with
+    Sketches that share s of k pairs share m of their k - s + m first pairs in any
+    common order; rare ones first keep the lists short. ``weight`` grows with
     the frequency of a node's values, so it is largest in the middle of a family.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            total += np.bincount(_slot(batch.column(0).flatten().to_numpy()), minlength=SLOTS)
+            if not batch.num_rows:
+                continue
+            total += np.bincount(_slot(np.concatenate([_pairs(s) for s in batch.column(0)])), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -81,9 +95,11 @@ def _postings(nodes: DataFrame) -> DataFrame:
         for batch in batches:
             values, of, weights = [], [], []
             for row, sketch in enumerate(batch.column(2)):
-                found = sketch.values.to_numpy()
+                found = _pairs(sketch)
+                if not len(found):
+                    continue
                 times = counts[_slot(found)]
-                first = np.lexsort((found, times))[: len(found) - math.ceil(LEAST_OVERLAP * len(found)) + max(1, int(SPARE * len(found)))]
+                first = np.lexsort((found, times))[: len(found) - math.ceil(LEAST_PAIRS * len(found)) + max(1, int(SPARE * len(sketch)))]
                 values.append(found[first])
                 of.append(np.full(len(first), row))
                 weights.append(np.full(len(first), np.log(times).mean()))
