@@ -106,15 +106,25 @@ def fit_bulk(
     group's rows that lie nearest and estimates mean and covariance anew, which
     never raises the determinant. ``floor`` is the least standard deviation of a
     statistic, so that counts which are nearly always zero don't make every
-    exception an outlier. Groups under ``min_rows`` rows get no estimate.
+    exception an outlier. A group under ``min_rows`` rows takes the estimate of
+    all rows that share its columns but the last, and so on up to the whole
+    table, so every group has one.
 
     All rows take part. Per step, rows are aggregated before they are shuffled,
     so a group may hold any part of the table.
     """
-    rows = counted.where(F.col("n_words") > 0).select(
+    names = [f"g{k}" for k in range(len(groups))]
+    keys = ["level", *names]
+
+    def levels() -> Column:
+        """The groups of a row, from its own (level 0) to the whole table; columns that don't count are null."""
+        kept = [[F.when(F.lit(k + up < len(names)), F.col(c)).alias(c) for k, c in enumerate(names)] for up in range(len(names) + 1)]
+        return F.inline(F.array(*[F.struct(F.lit(up).alias("level"), *columns) for up, columns in enumerate(kept)]))
+
+    described = counted.where(F.col("n_words") > 0).select(
         *[F.col(f"`{g}`").alias(f"g{k}") for k, g in enumerate(groups)], F.array(*map(F.expr, VECTOR)).alias("x")
     )
-    keys = [f"g{k}" for k in range(len(groups))]
+    rows = described.select("x", levels())
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def invert(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
@@ -135,7 +145,7 @@ def fit_bulk(
     )
     spread = [(F.col(f"q{k}")[2] - F.col(f"q{k}")[0]) / 1.349 for k in range(SIZE)]
     precision = [1 / (spread[i] * spread[i] + floor**2) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)]
-    state = quartiles.where(F.col("n") >= min_rows).select(
+    state = quartiles.where((F.col("n") >= min_rows) | (F.col("level") == len(names))).select(
         *keys, F.array(*[F.col(f"q{k}")[1] for k in range(SIZE)]).alias("centre"), F.array(*precision).alias("precision")
     )
     for _ in range(steps):
@@ -160,22 +170,23 @@ def fit_bulk(
     # The nearest rows understate the spread: distances are scaled so that their median is the expected one.
     medians = near(state).groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
     medians = medians.select(*[F.col(k).alias(f"l_{k}") for k in keys], "median")
-    return cut_lineage(
-        state.join(medians, [F.col(k).eqNullSafe(F.col(f"l_{k}")) for k in keys]).select(
-            *[F.col(k).alias(f"bulk_{k}") for k in keys],
-            "centre",
-            "precision",
-            F.greatest(F.lit(1.0), F.col("median") / chi_squared_quantile(0.0, SIZE)).alias("scale"),
-        )
+    scale = F.greatest(F.lit(1.0), F.col("median") / chi_squared_quantile(0.0, SIZE)).alias("scale")
+    fitted = state.join(medians, [F.col(k).eqNullSafe(F.col(f"l_{k}")) for k in keys]).select(
+        *[F.col(k).alias(f"s_{k}") for k in keys], F.struct("centre", "precision", scale).alias("fit")
     )
+    # Each group takes the estimate of the lowest level that has one.
+    own = described.select(*[F.col(k).alias(f"bulk_{k}") for k in names], *names).distinct()
+    own = own.select(*[f"bulk_{k}" for k in names], levels())
+    chosen = own.join(fitted, [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys])
+    chosen = chosen.groupBy(*[f"bulk_{k}" for k in names]).agg(F.min_by("fit", "level").alias("fit"))
+    return cut_lineage(chosen.select(*[f"bulk_{k}" for k in names], "fit.*"))
 
 
 def judge(counted: DataFrame, bulk: DataFrame, groups: Sequence[str], z: float = 6.0) -> DataFrame:
     """``counted`` with ``distance``, ``base_failed`` and ``kept``.
 
-    ``distance`` is null for texts without words and groups without an
-    estimate; these are judged by the plain limits alone. ``z`` is the normal
-    score of the distance beyond which a document is an outlier.
+    ``distance`` is null for texts without words, which fail the limits. ``z``
+    is the normal score of the distance beyond which a document is an outlier.
     """
     same = [F.col(f"`{g}`").eqNullSafe(F.col(f"bulk_g{k}")) for k, g in enumerate(groups)]
     names = [c for c in counted.columns if c.lower() not in ("distance", "base_failed", "kept")]
