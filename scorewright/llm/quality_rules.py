@@ -75,6 +75,7 @@ VECTOR = (
     "ln(word_chars / nullif(n_words, 0))",
     "sqrt(n_capitals / (word_chars + 100))",
     "sqrt(n_marks / (word_chars + 100))",
+    "sqrt(n_symbols / (word_chars + 100))",
     "sqrt(n_dup_lines / (n_words / 10 + 10))",
     "sqrt(n_repeat_words / (n_words + 50))",
 )
