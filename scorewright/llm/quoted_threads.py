@@ -35,8 +35,10 @@ def link_quotations(
     """``messages`` without quotations in the text, plus ``reply_to``, ``conversation_id`` and ``depth``.
 
     Ids are in the order of writing. A message answers the first earlier message
-    whose own text equals its quotation at the lowest level that has one; if
-    none does, the earlier message that first wrote most of its quoted lines (of
+    whose text equals its quotation at the lowest level that has one, together
+    with all that is quoted below it: so equal short texts ("ok") of several
+    conversations are told apart. Where that finds nothing, the passage of one
+    level alone decides; if no message wrote that either, the earlier message that first wrote most of its quoted lines (of
     at least ``min_chars`` characters). ``conversation_id`` is the first message
     reached that way, ``depth`` the number of replies from there: sorted by
     conversation, depth and id, messages read in reply order.
@@ -56,24 +58,39 @@ def link_quotations(
     tagged = messages.where(ident.isNotNull()).select(
         ident, F.transform(lines, lambda x: F.struct(_level(x).alias("level"), F.regexp_replace(x, _MARKS, "").alias("line"))).alias("lines")
     )
-    passages = cut_lineage(
-        tagged.select("id", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level")).select(
-            "id", "level", F.transform(F.filter("lines", lambda x: x["level"] == F.col("level")), lambda x: _normal(x["line"])).alias("lines")
-        )
+    levels = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["level"])))
+    own_lines = lambda level: F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: _normal(x["line"]))
+    stacks = cut_lineage(tagged.select("id", F.transform(levels, lambda n: F.struct(n.alias("level"), own_lines(n).alias("lines"))).alias("stack")))
+    passages = stacks.select("id", F.inline("stack"))
+
+    passage = lambda x: F.regexp_replace(F.btrim(F.array_join(x["lines"], " ")), " +", " ")
+    texts = F.filter(F.transform("stack", lambda x: F.struct(x["level"], passage(x).alias("text"))), lambda x: x["text"] != "")
+    hashed = stacks.select("id", F.transform(texts, lambda x: F.struct(x["level"], *_hashes(x["text"]))).alias("stack"))
+    hashed = hashed.select("id", F.transform("stack", lambda x: x["level"]).alias("levels"), F.transform("stack", lambda x: F.struct(x["h1"], x["h2"])).alias("stack"))
+    size = F.size("stack")
+    part = lambda start, n, ends: F.struct(F.lit(ends).alias("ends"), F.slice("stack", start, n).alias("part"))
+    written = hashed.where((size > 0) & (F.get("levels", F.lit(0)) == 0)).select(
+        "id", F.explode(F.concat(F.array(part(1, size, True)), F.transform("stack", lambda x, k: part(1, k + 1, False)))).alias("key")
     )
-    whole = passages.select("id", "level", F.btrim(F.array_join("lines", " ")).alias("passage")).where("passage <> ''")
-    whole = whole.select("id", "level", *_hashes(F.regexp_replace("passage", " +", " ")))
+
+    def quoted_parts(level: Column, k: Column) -> Column:
+        """The quotation from place ``k`` on as a whole text, as the upper part of one, and its first passage alone."""
+        short = size - k < 2
+        parts = [(short, 0, part(k + 1, size - k, True)), (short, 1, part(k + 1, size - k, False)), (F.lit(True), 2, part(k + 1, 1, False))]
+        return F.array(*[F.struct(alone.alias("alone"), level.alias("level"), F.lit(n).alias("rank"), key.alias("key")) for alone, n, key in parts])
+
+    quotations = hashed.select("id", "stack", F.inline(F.flatten(F.transform("levels", quoted_parts)))).where("level > 0")
     parents = (
-        _first_writers(whole, whole.where("level > 0"))
+        _first_writers(written.select("id", *_hashes(F.col("key"))), quotations.select("id", "alone", "level", "rank", *_hashes(F.col("key"))))
         .groupBy("id")
-        .agg(F.min(F.struct("level", "writer")).alias("best"))
+        .agg(F.min(F.struct("alone", "level", "rank", "writer")).alias("best"))
         .select("id", F.col("best.writer").alias("parent"))
     )
     single = passages.select("id", "level", F.explode(F.array_distinct("lines")).alias("line")).where(F.char_length("line") >= min_chars)
     single = single.select("id", "level", *_hashes(F.col("line")))
     quoted = single.where("level > 0").join(parents.hint("rebalance"), "id", "left_anti")
     by_line = (
-        _first_writers(single, quoted)
+        _first_writers(single.where("level = 0"), quoted)
         .groupBy("id", "writer")
         .agg(F.count(F.lit(1)).alias("n"), F.min("level").alias("level"))
         .groupBy("id")
@@ -104,7 +121,7 @@ def link_quotations(
     )
 
 
-def _first_writers(passages: DataFrame, quoted: DataFrame) -> DataFrame:
-    """``(id, level, writer)``: the first earlier message that wrote each quoted passage itself."""
-    writers = passages.where("level = 0").groupBy("h1", "h2").agg(F.min("id").alias("writer")).hint("rebalance")
-    return quoted.join(writers, ["h1", "h2"]).where("writer < id").select("id", "level", "writer")
+def _first_writers(written: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with ``writer``, the first earlier message among ``written`` with the same hashes."""
+    writers = written.groupBy("h1", "h2").agg(F.min("id").alias("writer")).hint("rebalance")
+    return quoted.join(writers, ["h1", "h2"]).where("writer < id")
