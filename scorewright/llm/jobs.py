@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.column import Column
 
-from scorewright.llm import decontamination, language_model, line_dedup, near_duplicates, personal_data, piece_encoding, quality_rules, secret_scan, sharding
+from scorewright.llm import (
+    collocations,
+    decontamination,
+    language_model,
+    line_dedup,
+    near_duplicates,
+    personal_data,
+    piece_encoding,
+    quality_rules,
+    secret_scan,
+    sharding,
+    vector_search,
+)
 from scorewright.sources.tables import table_path
 
 
@@ -99,3 +111,14 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, of two to five words."""
+    return collocations.mine_collocations(_documents(spark, tables_dir, "text", "lang"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return vector_search.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20, factor=1.25)
