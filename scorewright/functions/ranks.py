@@ -104,6 +104,32 @@ def hash_cutoffs(
     return pred
 
 
+def nth_largest(df: DataFrame, col: str, n: int, buckets: int = 2**16) -> tuple[int, int]:
+    """The ``n``-th largest value of the whole-number column ``col`` (nulls left
+    out), and how many rows hold a larger one.
+
+    Every pass counts rows in ``buckets`` equal ranges and goes on in the range
+    that holds the answer, so four passes at most find any value (their range must fit 63
+    bits); nothing is sorted, and equal values cost no more than others.
+    """
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    if low is None or n < 1:
+        raise ValueError(f"{col} has no value of rank {n}")
+    above = 0
+    while low < high:
+        width = -(-(high - low + 1) // buckets)
+        bucket = F.expr(f"(`{col}` - ({low})) div {width}")
+        counts = df.where(F.col(col).between(low, high)).groupBy(bucket.alias("_b")).count().orderBy(F.desc("_b")).collect()
+        for b, rows in counts:
+            if above + rows >= n:
+                low, high = low + b * width, min(high, low + (b + 1) * width - 1)
+                break
+            above += rows
+        else:
+            raise ValueError(f"{col} has no value of rank {n}")
+    return low, above
+
+
 def running_totals(
     df: DataFrame,
     order_col: str,

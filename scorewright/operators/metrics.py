@@ -24,7 +24,7 @@ from scorewright.functions.ranks import running_totals
 AUC_SCHEMA = T.StructType([T.StructField("auc", T.DoubleType()), T.StructField("gini", T.DoubleType())])
 
 
-def _auc_from_histogram(hist: DataFrame, group_cols: list[str]) -> DataFrame:
+def auc_from_histogram(hist: DataFrame, group_cols: list[str]) -> DataFrame:
     """``group_cols, auc`` from (group..., score, events, non_events)."""
     ranked = running_totals(hist, "score", ["non_events"], group_cols)
     return (
@@ -53,7 +53,7 @@ def score_histogram(scored: DataFrame, score_col: str, label: str, group_cols: l
 def roc_auc(scored: DataFrame, score_col: str, label: str, group_cols: list[str] = ()) -> DataFrame:
     """Exact AUC and Gini (per group): ``group_cols, auc, gini``."""
     hist = score_histogram(scored, score_col, label, list(group_cols))
-    auc = _auc_from_histogram(hist, list(group_cols))
+    auc = auc_from_histogram(hist, list(group_cols))
     return auc.withColumn("gini", F.lit(2.0) * F.col("auc") - F.lit(1.0))
 
 
@@ -64,7 +64,7 @@ def approx_roc_auc(scored: DataFrame, score_col: str, label: str, grid: int = 10
         F.sum(F.col(label)).cast("long").alias("events"),
         F.sum(F.lit(1) - F.col(label)).cast("long").alias("non_events"),
     )
-    auc = _auc_from_histogram(hist, [])
+    auc = auc_from_histogram(hist, [])
     return auc.withColumn("gini", F.lit(2.0) * F.col("auc") - F.lit(1.0))
 
 

@@ -126,6 +126,61 @@ def fit_logistic(woe: DataFrame, features: list[str], label: str, params: Scorec
     return pd.DataFrame(table, columns=COEF_COLUMNS)
 
 
+def fit_penalised(woe: DataFrame, feature_sets: list[list[str]], label: str, penalty: float = 1.0,
+                  params: ScorecardParams = DEFAULT_PARAMS) -> list[pd.DataFrame]:
+    """One logistic fit per feature set, with a squared penalty on every
+    coefficient but the intercept: minimises ``deviance / 2 + penalty / 2 * sum(coef^2)``.
+
+    The penalty gives separated, constant and collinear columns a finite, single
+    optimum. All sets are fitted together: a Newton step of all of them is one
+    pass over the rows. An empty set gives the intercept alone. Each table has the
+    columns of :func:`fit_logistic`; standard errors come from the information
+    ``X'WX`` at the optimum, without the penalty. Fails when the label has a single class.
+    """
+    columns = list(dict.fromkeys(f for features in feature_sets for f in features))
+    places = [[0, *[columns.index(f) + 1 for f in features]] for features in feature_sets]
+    ridges = [np.diag([0.0, *[penalty] * len(features)]) for features in feature_sets]
+    rows = woe.select(*[_q(f) for f in columns], _q(label).alias("_y"), F.lit(1.0).alias("_w")).persist()
+
+    def sums(betas: list[np.ndarray], some: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+        """Hessian, gradient and twice the loss of the fits in ``some``, penalty included."""
+        kernels = [(np.array(places[m][1:], dtype=int) - 1, logistic_kernel(betas[m])) for m in some]
+        kernel = lambda a: np.concatenate([k(np.hstack([a[:, own], a[:, -2:]])) for own, k in kernels])
+        sizes = [len(places[m]) ** 2 + len(places[m]) + 1 for m in some]
+        parts = np.split(partial_sums(rows, [*columns, "_y", "_w"], kernel, sum(sizes)), np.cumsum(sizes)[:-1])
+        out = {}
+        for m, part in zip(some, parts):
+            k, b = len(places[m]), betas[m]
+            h, g = part[: k * k].reshape(k, k), part[k * k: -1]
+            out[m] = h, g - ridges[m] @ b, float(part[-1] + b @ ridges[m] @ b)
+        return out
+
+    try:
+        betas = [np.zeros(len(p)) for p in places]
+        at = sums(betas, list(range(len(places))))
+        for h, g, _ in at.values():
+            if not 0.5 < g[0] + 2 * h[0, 0] < 4 * h[0, 0] - 0.5:  # at zero: weight 1/4, residual y - 1/2
+                raise ValueError("cannot fit the scorecard: the label has a single class")
+        steps = {m: np.linalg.solve(at[m][0] + ridges[m], at[m][1]) for m in at}
+        while moving := [m for m, s in steps.items() if np.max(np.abs(s)) > params.tol * (1 + np.max(np.abs(betas[m])))]:
+            ahead = sums([b + steps[m] for m, b in enumerate(betas)], moving)
+            for m in moving:
+                if ahead[m][2] <= at[m][2] * (1 + 1e-12):
+                    betas[m], at[m] = betas[m] + steps[m], ahead[m]
+                    steps[m] = np.linalg.solve(at[m][0] + ridges[m], at[m][1])
+                else:
+                    steps[m] = steps[m] / 2
+    finally:
+        rows.unpersist()
+    tables = []
+    for m, features in enumerate(feature_sets):
+        errors = np.sqrt(np.maximum(np.diag(np.linalg.pinv(at[m][0], hermitian=True)), 0.0))
+        z = [float(b / e) if e > 0 else float("nan") for b, e in zip(betas[m], errors)]
+        table = zip([CONST, *features], betas[m].tolist(), errors.tolist(), z, map(normal_two_sided_p, z))
+        tables.append(pd.DataFrame(list(table), columns=COEF_COLUMNS))
+    return tables
+
+
 def logit_expression(coefs: pd.DataFrame, bins: pd.DataFrame, woe: pd.DataFrame, digits: int,
                      from_bins: bool = False) -> Column:
     """const + sum of coef * WoE over the model's features, from raw values
@@ -149,6 +204,12 @@ def logit_expression(coefs: pd.DataFrame, bins: pd.DataFrame, woe: pd.DataFrame,
     return expr
 
 
+def linear_expression(coefs: pd.DataFrame) -> Column:
+    """The logit of a row that already holds the WoE of the model's features."""
+    terms = [F.lit(float(r.coef)) * (F.lit(1.0) if r.term == CONST else _q(r.term)) for r in coefs.itertuples()]
+    return sum(terms[1:], terms[0])
+
+
 def probability(logit: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 

@@ -81,11 +81,11 @@ def drop_correlated(features: list[str], corr: pd.DataFrame, limit: float,
 
 
 def select_by_p_value(stats: pd.DataFrame, order: list[str], threshold: float,
-                      positions: dict[str, int] | None = None) -> pd.DataFrame:
+                      positions: dict[str, int] | None = None, need_one: bool = True) -> pd.DataFrame:
     """One round: drop every feature with p-value above ``threshold`` at once.
 
     A p-value equal to the threshold or NaN keeps the feature; the intercept
-    is never a candidate.
+    is never a candidate. With ``need_one``, it is an error if none is kept.
     """
     p = {r.term: r.p_value for r in stats.itertuples()}
     pos = positions or {f: i for i, f in enumerate(order)}
@@ -95,6 +95,6 @@ def select_by_p_value(stats: pd.DataFrame, order: list[str], threshold: float,
         drop = pv is not None and not pd.isna(pv) and pv > threshold
         rows.append((pos[f], f, None if pv is None else float(pv), not drop))
     out = pd.DataFrame(rows, columns=["position", "feature", "p_value", "kept"])
-    if not out["kept"].any():
+    if need_one and not out["kept"].any():
         raise ValueError(f"no feature has a p-value at or below the threshold {threshold}")
     return out
