@@ -161,7 +161,7 @@ def connected(edges: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")).hint("rebalance")
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m")).hint("rebalance")
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(small.where("a <> b").distinct())
@@ -242,7 +242,9 @@ def near_duplicates(
     common = F.size(F.array_intersect("full", "other_full"))
     is_link = (F.col("node") < F.col("other_node")) & apart & once & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
     more = left.join(right, (F.col("hub") == F.col("other_hub")) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    found = connected(more.union(found.select("node", "component")))
+    more = cut_lineage(more)
+    if not more.isEmpty():
+        found = connected(more.union(found.select("node", "component")))
 
     labels = sets.join(found, "node", "left").select("n_shingles", "d1", "d2", F.coalesce("component", "node").alias("component_id"))
     judged = rows.join(labels.hint("rebalance"), ["n_shingles", "d1", "d2"], "left")

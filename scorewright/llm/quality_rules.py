@@ -93,6 +93,33 @@ def _distance() -> Column:
     return sum((off[i] * off[j] * F.col("precision")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))
 
 
+def _cell(distance: Column) -> Column:
+    """Distances in cells that are a twelfth of a doubling wide."""
+    return F.least(F.floor(12 * F.log2(distance + 0.01)), F.lit(600)).cast("int")
+
+
+def _nearest(names: Sequence[str], share: float, floor: float):
+    """Centre and precision of the ``share`` of a group's rows in its nearest cells.
+
+    The cell that holds the limit counts in part.
+    """
+    upper = np.triu_indices(SIZE)
+
+    def run(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values("cell")
+        n = cells["n"].to_numpy(dtype=float)
+        part = np.clip((share * n.sum() - (np.cumsum(n) - n)) / n, 0, 1)
+        used = part @ n
+        mean = part @ np.stack(cells["sums"]) / used
+        products = np.zeros((SIZE, SIZE))
+        products[upper] = part @ np.stack(cells["products"]) / used
+        cov = products + np.triu(products, 1).T - np.outer(mean, mean)
+        precision = np.linalg.inv(cov + floor**2 * np.eye(SIZE)).ravel()
+        return cells[list(names)].head(1).assign(centre=[mean], precision=[precision])
+
+    return run
+
+
 def fit_bulk(
     counted: DataFrame,
     groups: Sequence[str],
@@ -111,8 +138,8 @@ def fit_bulk(
     all rows that share its columns but the last, and so on up to the whole
     table, so every group has one.
 
-    All rows take part. Per step, rows are aggregated before they are shuffled,
-    so a group may hold any part of the table.
+    All rows take part. Each step adds rows up by cells of distance before they
+    are shuffled, so a group may hold any part of the table.
     """
     names = [f"g{k}" for k in range(len(groups))]
     keys = ["level", *names]
@@ -127,17 +154,8 @@ def fit_bulk(
     )
     rows = described.select("x", levels())
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def invert(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.Series:
-        def one(n: float, s: np.ndarray, p: np.ndarray) -> np.ndarray:
-            mean = np.asarray(s) / n
-            cov = np.asarray(p).reshape(SIZE, SIZE) / n - np.outer(mean, mean)
-            return np.linalg.inv(cov + floor**2 * np.eye(SIZE)).ravel()
-
-        return pd.Series([one(*row) for row in zip(n, sums, products, strict=True)])
-
     def near(state: DataFrame) -> DataFrame:
-        state = state.select(*[F.col(k).alias(f"s_{k}") for k in keys], "centre", "precision", *[c for c in state.columns if c == "limit"])
+        state = state.select(*[F.col(k).alias(f"s_{k}") for k in keys], "centre", "precision")
         same = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys]
         return rows.join(state, same).withColumn("distance", _distance())
 
@@ -149,38 +167,23 @@ def fit_bulk(
     state = quartiles.where((F.col("n") >= min_rows) | (F.col("level") == len(names))).select(
         *keys, F.array(*[F.col(f"q{k}")[1] for k in range(SIZE)]).alias("centre"), F.array(*precision).alias("precision")
     )
+    kinds = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
     for _ in range(steps):
-        state = cut_lineage(state)
-        limits = near(state).groupBy(*keys).agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        limits = limits.select(*[F.col(k).alias(f"l_{k}") for k in keys], "limit")
-        limited = state.join(limits, [F.col(k).eqNullSafe(F.col(f"l_{k}")) for k in keys]).select(*keys, "centre", "precision", "limit")
-        moments = (
-            near(limited)
-            .where(F.col("distance") <= F.col("limit"))
-            .groupBy(*keys)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.array(*[F.sum(F.col("x")[i]) for i in range(SIZE)]).alias("sums"),
-                F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(SIZE)]).alias("products"),
-            )
-        )
-        state = moments.select(
-            *keys, F.transform("sums", lambda s: s / F.col("n")).alias("centre"), invert("n", "sums", "products").alias("precision")
+        cells = near(cut_lineage(state)).groupBy(*keys, _cell(F.col("distance")).alias("cell")).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.array(*[F.sum(F.col("x")[i]) for i in range(SIZE)]).alias("sums"),
+            F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(i, SIZE)]).alias("products"),
         )
-    state = cut_lineage(state)
+        state = cells.groupBy(*keys).applyInPandas(_nearest(keys, share, floor), f"{kinds}, centre array<double>, precision array<double>")
     # The nearest rows understate the spread: distances are scaled so that their median is the expected one.
-    medians = near(state).groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
-    medians = medians.select(*[F.col(k).alias(f"l_{k}") for k in keys], "median")
-    scale = F.greatest(F.lit(1.0), F.col("median") / chi_squared_quantile(0.0, SIZE)).alias("scale")
-    fitted = state.join(medians, [F.col(k).eqNullSafe(F.col(f"l_{k}")) for k in keys]).select(
-        *[F.col(k).alias(f"s_{k}") for k in keys], F.struct("centre", "precision", scale).alias("fit")
-    )
+    scale = F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 1000) / chi_squared_quantile(0.0, SIZE))
+    fitted = near(cut_lineage(state)).groupBy(*keys).agg(F.first("centre").alias("centre"), F.first("precision").alias("precision"), scale.alias("scale"))
+    fitted = fitted.select(*[F.col(k).alias(f"s_{k}") for k in keys], F.struct("centre", "precision", "scale").alias("fit"))
     # Each group takes the estimate of the lowest level that has one.
     own = described.select(*[F.col(k).alias(f"bulk_{k}") for k in names], *names).distinct()
     own = own.select(*[f"bulk_{k}" for k in names], levels())
     chosen = own.join(fitted, [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys])
-    chosen = chosen.groupBy(*[f"bulk_{k}" for k in names]).agg(F.min_by("fit", "level").alias("fit"))
-    return cut_lineage(chosen.select(*[f"bulk_{k}" for k in names], "fit.*"))
+    return cut_lineage(chosen.groupBy(*[f"bulk_{k}" for k in names]).agg(F.min_by("fit", "level").alias("fit")))
 
 
 def judge(counted: DataFrame, bulk: DataFrame, groups: Sequence[str], z: float = 6.0) -> DataFrame:
@@ -189,13 +192,18 @@ def judge(counted: DataFrame, bulk: DataFrame, groups: Sequence[str], z: float =
     ``distance`` is null for texts without words, which fail the limits. ``z``
     is the normal score of the distance beyond which a document is an outlier.
     """
-    same = [F.col(f"`{g}`").eqNullSafe(F.col(f"bulk_g{k}")) for k, g in enumerate(groups)]
     names = [c for c in counted.columns if c.lower() not in ("distance", "base_failed", "kept")]
-    scored = counted.select(*[F.col(f"`{c}`") for c in names], F.array(*map(F.expr, VECTOR)).alias("x")).join(bulk, same, "left")
-    distance = F.when(F.col("n_words") > 0, _distance() / F.col("scale"))
-    return scored.select(*[F.col(f"`{c}`") for c in names], distance.alias("distance"), fails_limits().alias("base_failed")).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_squared_quantile(z, SIZE))
+    scored = counted.select(
+        F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
+        F.when(F.col("n_words") > 0, F.array(*map(F.expr, VECTOR))).alias("x"),
+        fails_limits().alias("base_failed"),
+        *[F.col(f"`{g}`").alias(f"g{k}") for k, g in enumerate(groups)],
     )
+    same = [F.col(f"g{k}").eqNullSafe(F.col(f"bulk_g{k}")) for k in range(len(groups))]
+    fitted = scored.join(bulk, same, "left").select("row", "base_failed", "x", "fit.*")
+    judged = fitted.select("row", "base_failed", (_distance() / F.col("scale")).alias("distance"))
+    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_squared_quantile(z, SIZE))
+    return judged.select(*[F.col("row")[c].alias(c) for c in names], "distance", "base_failed", kept.alias("kept"))
 
 
 def judge_documents(docs: DataFrame, groups: Sequence[str] = ("lang", "source"), text_col: str = "text") -> DataFrame:
