@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scorewright.llm import decontamination, line_dedup, near_duplicates, piece_encoding, quality_rules
 from scorewright.llm.jobs import piece_model
+from scorewright.llm.texts import cut_lineage
 from scorewright.session import run_dir
 from scorewright.sources.tables import table_path
 
@@ -30,9 +31,22 @@ def shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    judged = near_duplicates.near_duplicates(docs)
-    return docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates (five-word shingles, similarity 0.8).
+
+    Rows that share a ``doc_id`` are told apart by their texts; repeated rows are
+    one document and stay or go together. Rows without an id, and texts without
+    words, stay.
+    """
+    row_id = F.col("doc_id").alias("row_id")
+    shared = cut_lineage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("shared_id")))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
+    if not shared.isEmpty():  # their numbers lie above all usual ids, so that another document of the group is preferred
+        by_text = F.xxhash64("doc_id", "text").bitwiseAND(2**62 - 1) + 2**62
+        rows = rows.join(shared, F.col("doc_id") == F.col("shared_id"), "left")
+        row_id = F.when(F.col("shared_id").isNull(), F.col("doc_id")).otherwise(by_text).alias("row_id")
+    rows = rows.select("doc", row_id, "text")
+    copies = near_duplicates.near_duplicates(rows, id_col="row_id").where("not kept").select("row_id").distinct()
+    return rows.join(copies, "row_id", "left_anti").select("doc.*")
 
 
 def benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
