@@ -1,12 +1,12 @@
 """Views of credits and earlier loans over time.
 
-Both aggregate to one row per credit or loan before anything else, so repeated
-rows and long histories cost one partial row per map task.
+All aggregate to one row per credit, loan or instalment first, so repeated rows
+and long histories cost one partial row per map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.dates import utc_date
@@ -72,3 +72,62 @@ def vintage_curves(applications: DataFrame, previous: DataFrame, snapshots: Data
         F.sum("n").alias("loans"), F.sum(F.when(is_late, F.col("n")).otherwise(0)).alias("ever_late")
     )
     return curves.withColumn("share", F.col("ever_late") / F.col("loans"))
+
+
+def loan_arrears(payments: DataFrame) -> DataFrame:
+    """Per earlier loan: what was due, paid, paid late and is still owed.
+
+    An instalment is all records of one loan and number, whatever their version:
+    it is due at their greatest amount on their latest day. It is settled on the
+    first day by whose end its payments come within 0.005 of that, else open. A
+    payment without a day counts on the due day, a repeated record once.
+    """
+    paid = F.when(F.col("AMT_PAYMENT") > 0, F.col("AMT_PAYMENT"))
+    once = payments.dropDuplicates(["SK_ID_PAYMENT"])
+    daily = once.groupBy("SK_ID_PREV", "NUM_INSTALMENT_NUMBER", F.col("DAYS_ENTRY_PAYMENT").alias("day")).agg(
+        F.sum(paid).alias("paid"), F.max("AMT_INSTALMENT").alias("due"), F.max("DAYS_INSTALMENT").alias("due_day")
+    )
+    # At most one entry per day and instalment.
+    instalments = daily.groupBy("SK_ID_PREV", "NUM_INSTALMENT_NUMBER").agg(
+        F.coalesce(F.max("due"), F.lit(0.0)).alias("due"),
+        F.max("due_day").alias("due_day"),
+        F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
+        F.collect_list(F.when(F.col("paid") > 0, F.struct("day", "paid"))).alias("days"),
+    )
+    in_order = F.array_sort(F.transform("days", lambda x: F.struct(F.coalesce(x["day"], F.col("due_day")).alias("day"), x["paid"].alias("paid"))))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("long").alias("settled"))
+
+    def add(state, x):
+        total = state["total"] + x["paid"]
+        return F.struct(total.alias("total"), F.coalesce(state["settled"], F.when(F.col("due") - total < 0.005, x["day"])).alias("settled"))
+
+    settled = F.when(F.col("due") < 0.005, F.col("due_day")).otherwise(F.aggregate(in_order, start, add)["settled"])
+    late = F.greatest(F.col("settled") - F.col("due_day"), F.lit(0))
+    each = instalments.withColumn("settled", settled)
+    is_open = F.col("settled").isNull()
+    return each.groupBy("SK_ID_PREV").agg(
+        F.count(F.lit(1)).alias("instalments"),
+        F.sum("due").alias("amount_due"),
+        F.sum("paid").alias("amount_paid"),
+        F.count(F.when(is_open, 1)).alias("open_instalments"),
+        F.coalesce(F.sum(F.when(is_open, F.col("due") - F.col("paid"))), F.lit(0.0)).alias("arrears"),
+        F.count(F.when(F.col("settled") > F.col("due_day"), 1)).alias("late_instalments"),
+        F.coalesce(F.max(late), F.lit(0)).cast("long").alias("max_days_late"),
+    )
+
+
+def delinquency_transitions(snapshots: DataFrame) -> DataFrame:
+    """``from_bucket, to_bucket, transitions, share``: how loans move between
+    past-due buckets from one month to the next.
+
+    Both months must have a snapshot with a number of days; nothing is carried
+    over a gap, and a repeated snapshot counts once.
+    """
+    days = F.col("days")
+    bucket = F.when(days <= 0, "0").when(days < 30, "1-29").when(days < 60, "30-59").when(days < 90, "60-89").otherwise("90+")
+    monthly = snapshots.groupBy("SK_ID_PREV", "MONTHS_BALANCE").agg(F.max("SK_DPD").alias("days")).where("days is not null")
+    loan = Window.partitionBy("SK_ID_PREV").orderBy("MONTHS_BALANCE")
+    before = F.lag(F.struct(F.col("MONTHS_BALANCE").alias("month"), bucket.alias("bucket"))).over(loan)
+    moves = monthly.select("MONTHS_BALANCE", before.alias("before"), bucket.alias("to_bucket")).where("before.month = MONTHS_BALANCE - 1")
+    counts = moves.groupBy(F.col("before.bucket").alias("from_bucket"), "to_bucket").agg(F.count(F.lit(1)).alias("transitions"))
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_bucket")))

@@ -54,8 +54,9 @@ def bin_label(row: pd.Series | None, bin_id: int) -> str:
         return f"({lo}, {hi}]"
     cats = row["categories"]
     cats = [] if cats is None or (isinstance(cats, float) and np.isnan(cats)) else list(cats)
-    shown = ", ".join(cats[:20]) + (f", ... ({len(cats)} categories)" if len(cats) > 20 else "")
-    return ("other: " if bool(row["is_other"]) else "") + "{" + shown + "}"
+    if bool(row["is_other"]):  # too many categories may share it to name them all
+        return "other: all categories without a bin of their own"
+    return "{" + ", ".join(cats) + "}"
 
 
 def scorecard_points(coefs: pd.DataFrame, woe: pd.DataFrame, bins: pd.DataFrame,

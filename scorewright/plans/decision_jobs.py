@@ -4,6 +4,7 @@ curves, cutoffs and reasons for declining."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorewright.operators import decisions, loan_history
 from scorewright.operators import points as pt
@@ -29,6 +30,21 @@ def vintage_delinquency(spark: SparkSession, base: str) -> DataFrame:
     return curves.withColumnRenamed("ever_late", "ever_30")
 
 
+def loan_arrears(spark: SparkSession, base: str) -> DataFrame:
+    """What each earlier loan owed, paid, paid late and still owes."""
+    return loan_history.loan_arrears(tb.read_table(spark, base, tb.INSTALLMENTS))
+
+
+def delinquency_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Roll rates between past-due buckets, for cash loans and for cards."""
+    columns = ["SK_ID_PREV", "MONTHS_BALANCE", "SK_DPD"]
+    cash, cards = (
+        loan_history.delinquency_transitions(tb.read_table(spark, base, name, columns)).select(F.lit(name).alias("table_name"), "*")
+        for name in (tb.POS_CASH, tb.CREDIT_CARD)
+    )
+    return cash.unionByName(cards)
+
+
 def _matrix_and_fit(spark: SparkSession, base: str):
     matrix = materialize(build_feature_matrix(spark, base, P))
     return matrix, fit_scorecard(matrix, P)

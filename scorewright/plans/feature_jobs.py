@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from scorewright.operators import binning as bn
 from scorewright.operators import quality as qa
+from scorewright.operators.woe import fit_woe
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
 from scorewright.plans.preparation import build_feature_matrix
 from scorewright.plans.preparation import data_processing_run as run_data_processing
@@ -234,6 +235,43 @@ def feature_engineering(spark: SparkSession, train: DataFrame, stage_dir: str,
     return fit
 
 
+def bin_test_rows(fit: FittedScorecard, test: DataFrame, stage_dir: str, params: ScorecardParams = P) -> DataFrame:
+    """Bin the test applicants with the fitted bins; write them with all features
+    and narrowed to those kept by IV. Returns the first table."""
+    keep = [params.key, params.label]
+    binned = materialize(bn.apply_bins(test, fit.bins, keep, params.round_digits), f"{stage_dir}/binned_test")
+    materialize(binned.select(*keep, *fit.kept_after_iv()), f"{stage_dir}/binned_iv_test")
+    return binned
+
+
+HOLDOUT_SCHEMA = (
+    "feature string, bin int, train_n bigint, train_events bigint, train_woe double, "
+    "test_n bigint, test_events bigint, test_woe double, reversed boolean"
+)
+
+
+def holdout_bin_check(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, events and WoE of each kept feature's bins among train and test
+    applicants; ``reversed`` marks bins that turn from safer to riskier than
+    average or back. Fitted on train rows only; stores the binned test rows."""
+    root = run_dir(spark, "holdout_bin_check")
+    paths = run_data_processing(spark, base, f"{root}/data", P).paths
+    rows = {w: spark.read.parquet(paths[f"x_{w}"]).join(spark.read.parquet(paths[f"y_{w}"]), P.key) for w in ("train", "test")}
+    fit = fit_scorecard(rows["train"], P, stage_dir=f"{root}/features", until="binning")
+    binned = bin_test_rows(fit, rows["test"], f"{root}/features")
+    held = fit_woe(binned, fit.kept_after_iv(), P.label)
+    both = fit.woe.merge(held, on=["feature", "bin"], how="outer", suffixes=("_train", "_test"))
+    events, n = (held.groupby("feature")[c].sum() for c in ("events", "n"))
+    out = []
+    for r in both.sort_values(["feature", "bin"]).itertuples():
+        train_woe = 0.0 if pd.isna(r.woe_train) else float(r.woe_train)
+        one_class = events.get(r.feature, 0) in (0, n.get(r.feature, 0))
+        test_woe = None if pd.isna(r.woe_test) or one_class else float(r.woe_test)
+        counts = [0 if pd.isna(c) else int(c) for c in (r.n_train, r.events_train, r.n_test, r.events_test)]
+        out.append((r.feature, int(r.bin), *counts[:2], train_woe, *counts[2:], test_woe, test_woe is not None and train_woe * test_woe < 0))
+    return spark.createDataFrame(out, HOLDOUT_SCHEMA)
+
+
 def _kept_rows(fit: FittedScorecard) -> pd.DataFrame:
     iv = fit.iv_selected.set_index("feature")["iv"]
     kept = fit.kept_after_correlation()

@@ -6,15 +6,20 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.woe import iv_part_col
 from scorewright.operators import rollups as ru
 from scorewright.plans.preparation import build_feature_matrix, load_applications
+from scorewright.plans.scorecard import materialize
 from scorewright.session import run_dir
 from scorewright.sources import tables as tb
 
+log = logging.getLogger(__name__)
+
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
 
@@ -80,15 +85,18 @@ def left_join_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """The modelling table: applicant columns plus the 19 rolled-up features."""
-    return build_feature_matrix(spark, base)
+    """The modelling table: applicant columns plus the 19 rolled-up features. Logs its size."""
+    matrix = build_feature_matrix(spark, base)
+    # One row per applicant: the row count comes from the applicants' file footers.
+    log.info("feature matrix: %d rows, %d columns", load_applications(spark, base).count(), len(matrix.columns))
+    return matrix
 
 
 def features_and_label(spark: SparkSession, base: str) -> DataFrame:
     """Writes the feature table (without the label) and the label table of the
     modelling table; returns the label table."""
-    fm = build_feature_matrix(spark, base)
     out = run_dir(spark, "features_and_label")
+    fm = materialize(build_feature_matrix(spark, base), f"{out}/matrix")
     fm.drop(LABEL).write.mode("overwrite").parquet(f"{out}/features")
     fm.select(KEY, LABEL).write.mode("overwrite").parquet(f"{out}/labels")
     return spark.read.parquet(f"{out}/labels")

@@ -24,14 +24,15 @@ from scorewright.operators import points as pt
 from scorewright.operators import selection as sel
 from scorewright.operators.woe import WOE_SCHEMA
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
-from scorewright.plans.feature_jobs import feature_engineering
+from scorewright.plans.feature_jobs import bin_test_rows, feature_engineering
 from scorewright.plans.preparation import build_feature_matrix
 from scorewright.plans.preparation import data_processing_run as run_data_processing
 from scorewright.plans.scorecard import fit_scorecard, frame, materialize
-from scorewright.session import run_dir
+from scorewright.session import latest_version, new_version, run_dir
 from scorewright.sources import sinks
 from scorewright.sources.state import (
     COEF_SCHEMA,
+    STATE_TABLES,
     ScorecardState,
     load_state,
     save_state,
@@ -114,7 +115,8 @@ def predict_class(spark: SparkSession, base: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     """Exact AUC and Gini of the final scorecard over all applicants."""
-    return mt.roc_auc(_scored(spark, base), "probability", P.label).select("auc", "gini")
+    histogram = materialize(mt.score_histogram(_scored(spark, base), "probability", P.label))
+    return mt.auc_from_histogram(histogram, []).withColumn("gini", 2 * F.col("auc") - 1)
 
 
 def approx_roc_auc(spark: SparkSession, base: str) -> DataFrame:
@@ -226,8 +228,8 @@ def modelling(spark: SparkSession, data_paths: dict[str, str], fe_dir: str, out_
     return ModellingResult(metrics, points, final, f"{out_dir}/state", reports)
 
 
-def _full_run(spark: SparkSession, base: str, job: str) -> tuple[str, ModellingResult]:
-    root = run_dir(spark, job)
+def _full_run(spark: SparkSession, base: str, job: str, root: str | None = None) -> tuple[str, ModellingResult]:
+    root = root or run_dir(spark, job)
     prepared = run_data_processing(spark, base, f"{root}/data", P)
     train = spark.read.parquet(prepared.paths["x_train"]).join(
         spark.read.parquet(prepared.paths["y_train"]), P.key, "inner")
@@ -251,21 +253,26 @@ def evaluation_metrics(spark: SparkSession, base: str) -> DataFrame:
 def scorecard_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     """From the six raw tables to the points table of the final model (the
     metrics and points CSVs and the stored state are written on the way)."""
-    _, res = _full_run(spark, base, "scorecard_end_to_end")
+    _, res = _full_run(spark, base, "scorecard_end_to_end", new_version(spark, "scorecard_end_to_end", base))
     return pt.points_frame(spark, res.points)
 
 
+def stored_scorecard(spark: SparkSession, base: str) -> ScorecardState:
+    """The state that the last :func:`scorecard_end_to_end` over ``base`` stored; runs it if there is none."""
+    stored = lambda: latest_version(spark, "scorecard_end_to_end", base, f"model/state/{list(STATE_TABLES)[-1]}")
+    if stored() is None:
+        scorecard_end_to_end(spark, base)
+    return load_state(spark, f"{stored()}/model/state")
+
+
 SCORES_SCHEMA = "SK_ID_CURR bigint, probability double, prediction int, points double"
 
 
 def score_applicants(spark: SparkSession, base: str) -> DataFrame:
-    """Score every applicant with the state stored by an end-to-end run,
-    without refitting; writes the scores table."""
-    root, res = _full_run(spark, base, "score_applicants")
-    state = load_state(spark, res.state_dir)
-    scores = score_with_state(build_feature_matrix(spark, base, P), state, P)
-    scores.write.mode("overwrite").parquet(f"{root}/scores")
-    return spark.read.parquet(f"{root}/scores")
+    """Score every applicant with the stored scorecard, without refitting;
+    writes the scores table."""
+    scores = score_with_state(build_feature_matrix(spark, base, P), stored_scorecard(spark, base), P)
+    return materialize(scores, f"{run_dir(spark, 'score_applicants')}/scores")
 
 
 def sink_csv_report(spark: SparkSession, base: str) -> DataFrame:
@@ -280,10 +287,13 @@ def sink_csv_report(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_parquet(spark: SparkSession, base: str) -> DataFrame:
     """Write the stage tables of data processing (splits, features, labels) and
-    feature engineering (bins, IV-filtered bins, WoE tables) and the feature
-    matrix of all applicants; return the matrix read back."""
-    root = run_dir(spark, "sink_parquet")
+    feature engineering (bins, binned train and test rows, WoE tables) and the
+    feature matrix of all applicants; return the matrix read back. The tables
+    replace those of the last run over ``base`` (see :func:`latest_version`)."""
+    root = new_version(spark, "sink_parquet", base)
     prepared = run_data_processing(spark, base, f"{root}/data", P)
     train = spark.read.parquet(prepared.paths["x_train"]).join(spark.read.parquet(prepared.paths["y_train"]), P.key, "inner")
-    feature_engineering(spark, train, f"{root}/features", P)
+    fit = feature_engineering(spark, train, f"{root}/features", P)
+    test = spark.read.parquet(prepared.paths["x_test"]).join(spark.read.parquet(prepared.paths["y_test"]), P.key, "inner")
+    bin_test_rows(fit, test, f"{root}/features", P)
     return sinks.write_parquet(build_feature_matrix(spark, base, P), f"{root}/feature_matrix")

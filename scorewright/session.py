@@ -3,6 +3,7 @@ shared folder where jobs keep their stage tables and streaming checkpoints."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -57,6 +58,28 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/scorewright/{job}/{run_id}"
 
 
+def stable_dir(spark: SparkSession, job: str, base: str) -> str:
+    """The one folder of a job over the tables in ``base``, the same in every session."""
+    return run_dir(spark, job, hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16])
+
+
+def new_version(spark: SparkSession, job: str, base: str) -> str:
+    """A folder for the next output of a job; it replaces the earlier one once it is complete.
+
+    Earlier versions stay readable for jobs that are still running on them and are
+    left to the storage's retention rules.
+    """
+    home = stable_dir(spark, job, base)
+    return f"{home}/v{len(list_dirs(spark, home)):09d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, job: str, base: str, last_table: str) -> str | None:
+    """The newest version whose ``last_table``, which the job writes last, is complete."""
+    home = stable_dir(spark, job, base)
+    complete = [v for v in list_dirs(spark, home) if path_exists(spark, f"{home}/{v}/{last_table}/_SUCCESS")]
+    return f"{home}/{complete[-1]}" if complete else None
+
+
 def _file_system(spark: SparkSession, path: str):
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath

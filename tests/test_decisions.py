@@ -8,7 +8,7 @@ import pytest
 
 from scorewright.functions.ranks import nth_largest
 from scorewright.operators.decisions import decline_reasons, score_cutoffs
-from scorewright.operators.loan_history import credits_at_application, vintage_curves
+from scorewright.operators.loan_history import credits_at_application, delinquency_transitions, loan_arrears, vintage_curves
 from scorewright.plans import decision_jobs, validation_jobs
 
 START = dt.datetime(2024, 1, 1)
@@ -64,6 +64,45 @@ def test_vintages_keep_late_loans_late(spark):
     }
 
 
+def test_arrears_follow_each_instalment(spark):
+    rng = random.Random(6)
+    records = [
+        (k, rng.randint(1, 9), rng.randint(1, 3), rng.choice([-50, -40]), rng.choice([None, -60, -45, -30]), rng.choice([None, 0.0, 50.0, 50.004]), rng.choice([None, 0.0, 20.0, 30.0, 50.0]))
+        for k in range(120)
+    ]
+    kinds = ("SK_ID_PAYMENT long, SK_ID_PREV long, NUM_INSTALMENT_NUMBER long, DAYS_INSTALMENT long, DAYS_ENTRY_PAYMENT long, "
+             "AMT_INSTALMENT double, AMT_PAYMENT double")
+    found = {r[0]: tuple(r)[1:] for r in loan_arrears(spark.createDataFrame([*records, *records[::3]], kinds)).collect()}
+    expected = {}
+    for loan in {r[1] for r in records}:
+        due_sum = paid_sum = owed = 0.0
+        n_open, delays, numbers = 0, [], {r[2] for r in records if r[1] == loan}
+        for number in numbers:
+            own = [r for r in records if r[1:3] == (loan, number)]
+            due, due_day = max(r[5] or 0.0 for r in own), max(r[3] for r in own)
+            pays = sorted((due_day if r[4] is None else r[4], r[6]) for r in own if r[6])
+            total, settled = 0.0, due_day if due == 0 else None
+            for day, amount in pays:
+                total += amount
+                if settled is None and due - total < 0.005:
+                    settled = day
+            due_sum, paid_sum = due_sum + due, paid_sum + total
+            if settled is None:
+                n_open, owed = n_open + 1, owed + due - total
+            elif settled > due_day:
+                delays.append(settled - due_day)
+        expected[loan] = (len(numbers), due_sum, paid_sum, n_open, owed, len(delays), max(delays, default=0))
+    assert found.keys() == expected.keys()
+    for loan, row in expected.items():
+        assert found[loan] == pytest.approx(row)
+
+
+def test_transitions_need_neighbouring_months(spark):
+    months = [(1, -5, 0), (1, -4, 30), (1, -3, None), (1, -2, 95), (1, -1, 95), (2, -3, -1), (2, -2, 29), (2, -1, 60)]
+    found = delinquency_transitions(spark.createDataFrame([*months, months[0]], "SK_ID_PREV long, MONTHS_BALANCE long, SK_DPD long"))
+    assert sorted(map(tuple, found.collect())) == [("0", "1-29", 1, 0.5), ("0", "30-59", 1, 0.5), ("1-29", "60-89", 1, 1.0), ("90+", "90+", 1, 1.0)]
+
+
 def test_cutoffs_add_up(spark):
     rng = random.Random(3)
     scored = [(rng.uniform(80, 120), int(rng.random() < 0.2)) for _ in range(400)]

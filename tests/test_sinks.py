@@ -1,6 +1,7 @@
 """Stage tables and reports that the jobs leave behind."""
 
 from scorewright.plans import model_jobs
+from scorewright.session import latest_version
 
 
 def test_parquet_sink_writes_every_stage_table(spark, data_dir):
@@ -17,4 +18,17 @@ def test_parquet_sink_writes_every_stage_table(spark, data_dir):
     assert all(rows.values())
     for table in ("data/applications_train", "data/y_train", "features/binned", "features/binned_iv", "features/woe"):
         assert rows[table] == rows["data/x_train"]
+    for table in ("features/binned_test", "features/binned_iv_test"):
+        assert spark.read.parquet(f"{root}/{table}").count() == rows["data/x_test"]
+    assert root.endswith(latest_version(spark, "sink_parquet", base, "feature_matrix"))
     assert set(spark.read.parquet(f"{root}/data/applications_test").columns) == set(applicants.columns)
+
+
+def test_scores_come_from_the_stored_scorecard(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.1"
+    points = model_jobs.scorecard_end_to_end(spark, base)
+    assert points.where("bin_label = '' or bin_label like '%{}%'").count() == 0
+    monkeypatch.setattr(model_jobs, "_full_run", None)  # no second fit
+    scores = model_jobs.score_applicants(spark, base)
+    assert scores.count() == spark.read.parquet(f"{base}/applications.parquet").count()
+    assert scores.where("probability > 0 and probability < 1").count() == scores.count()
