@@ -110,7 +110,7 @@ def _names(block: WordBlock, max_words: int, wanted: np.ndarray, told: set[int])
                 yield one, int(check[k].view(np.int64)), size, block.langs[block.lang[k]], block.phrase(k, size)
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_chars: int = 2**23) -> Iterator[WordBlock]:
+def _blocks(batches: Iterable[pa.RecordBatch], block_chars: int = 2**22) -> Iterator[WordBlock]:
     """Blocks of texts; memory is bounded by a block or the longest text."""
     texts, langs, chars = [], [], 0
     for batch in batches:
