@@ -49,16 +49,22 @@ class WordBlock:
         self.piece = np.cumsum(_IS_BREAK[np.frombuffer(self.text, dtype=np.uint8)], dtype=np.int32)[self.starts]
         self.words = mix(word_hashes(flat, fold_case=False) + self.seeds[self.lang])
 
-    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each size: two hashes of the run of so many words that starts at each word."""
-        key = check = self.words
+    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each size: a hash of the run of so many words that starts at each word."""
+        key = self.words
         for size in range(1, max_words + 1):
             if size > 1:
                 key = mix(key[:-1] * np.uint64(3) + self.words[size - 1 :])
-                check = mix(check[:-1] * np.uint64(5) + self.words[size - 1 :])
             if not len(key):
                 return
-            yield size, key, check
+            yield size, key
+
+    def check(self, first: np.ndarray, size: int) -> np.ndarray:
+        """A second hash of the runs of ``size`` words that start at the words ``first``."""
+        out = self.words[first]
+        for k in range(1, size):
+            out = mix(out * np.uint64(5) + self.words[first + k])
+        return out
 
     def whole(self, size: int) -> np.ndarray:
         """Whether the run of ``size`` words that starts at each word lies within one piece."""
@@ -80,7 +86,7 @@ def _counts(block: WordBlock, step: int, shards: int, max_words: int, reached: n
     if step < shards:
         yield block.seeds, block.seeds, 0, np.zeros(len(block.seeds)), np.bincount(block.lang, minlength=len(block.seeds))
     known = None
-    for size, key, check in block.phrases(max_words):
+    for size, key in block.phrases(max_words):
         if size == 1:
             begin = np.zeros(len(key), dtype=np.uint8)
             at = np.arange(len(key) if step < shards else 0)
@@ -91,7 +97,7 @@ def _counts(block: WordBlock, step: int, shards: int, max_words: int, reached: n
         known = reached[key & mask]
         _, first, n = np.unique(key[at], return_index=True, return_counts=True)
         at = at[first]
-        yield key[at], check[at], size, begin[at], n
+        yield key[at], block.check(at, size), size, begin[at], n
 
 
 def _names(block: WordBlock, max_words: int, wanted: np.ndarray, told: set[int]) -> Iterator[tuple]:
@@ -101,13 +107,14 @@ def _names(block: WordBlock, max_words: int, wanted: np.ndarray, told: set[int])
         if seed not in told:
             told.add(seed)
             yield seed, seed, 0, name, ""
-    for size, key, check in block.phrases(max_words):
+    for size, key in block.phrases(max_words):
         at = np.flatnonzero((wanted[key & mask] > 0) & block.whole(size))
         keys, first = np.unique(key[at].view(np.int64), return_index=True)
-        for k, one in zip(at[first].tolist(), keys.tolist(), strict=True):
+        at = at[first]
+        for k, one, check in zip(at.tolist(), keys.tolist(), block.check(at, size).view(np.int64).tolist(), strict=True):
             if one not in told:
                 told.add(one)
-                yield one, int(check[k].view(np.int64)), size, block.langs[block.lang[k]], block.phrase(k, size)
+                yield one, check, size, block.langs[block.lang[k]], block.phrase(k, size)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_chars: int = 2**22) -> Iterator[WordBlock]:
