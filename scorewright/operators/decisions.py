@@ -40,6 +40,46 @@ def score_cutoffs(scored: DataFrame, points: str = "points", label: str = "TARGE
     ).withColumn("separation", F.col("true_positive_rate") - F.col("false_positive_rate"))
 
 
+def best_cutoff(cutoffs: DataFrame) -> int | None:
+    """The cutoff of greatest separation, the lowest within 1e-9 of it; without both classes, the lowest cutoff of all.
+
+    The table has one row per rounded score, a few hundred at most.
+    """
+    rows = cutoffs.select("cutoff", "separation").collect()
+    known = [r.separation for r in rows if r.separation is not None]
+    return min((r.cutoff for r in rows if not known or (r.separation is not None and r.separation >= max(known) - 1e-9)), default=None)
+
+
+def age_decade(days_birth: Column) -> Column:
+    """``30`` for ages of 30 to 39 whole years, from days of birth counted back from the application."""
+    return F.floor(F.floor(-days_birth / 365.25) / 10) * 10
+
+
+def group_outcomes(scored: DataFrame, groups: dict[str, Column], cutoff: int, points: str = "points",
+                   probability: str = "probability", label: str = "TARGET") -> DataFrame:
+    """Approvals, defaults and predicted risk per attribute and group, to detect unequal treatment.
+
+    ``impact_ratio`` sets a group's approval rate against that of the attribute's
+    largest group (of several, the one with the highest rate); it is null if that
+    rate is 0. Null is a group of its own, and small groups are listed too.
+    """
+    of = F.explode(F.array(*[F.struct(F.lit(a).alias("attribute"), v.cast("string").alias("group_value")) for a, v in groups.items()]))
+    approved = (rounded_points(F.col(points)) >= F.lit(cutoff)).cast("long")
+    counted = (
+        scored.select(of.alias("of"), approved.alias("approved"), F.col(label).alias("event"), F.col(probability).alias("probability"))
+        .groupBy("of.attribute", "of.group_value")
+        .agg(
+            F.count(F.lit(1)).alias("applicants"), F.sum("approved").alias("approved"),
+            F.avg("approved").alias("approval_rate"), F.avg("event").alias("event_rate"), F.avg("probability").alias("mean_probability"),
+        )
+    )
+    largest = F.max(F.struct("applicants", "approval_rate")).over(Window.partitionBy("attribute"))["approval_rate"]
+    return counted.withColumn("largest", largest).select(
+        "attribute", "group_value", "applicants", "approved", "approval_rate",
+        F.try_divide("approval_rate", "largest").alias("impact_ratio"), "event_rate", "mean_probability",
+    )
+
+
 def decline_reasons(features: DataFrame, points: pd.DataFrame, coefs: pd.DataFrame, bins: pd.DataFrame, most: int = 4,
                     params: ScorecardParams = DEFAULT_PARAMS) -> DataFrame:
     """``key, rank, feature, bin, points_lost``: the features that cost each

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators import decisions, loan_history
+from scorewright.operators import model as md
 from scorewright.operators import points as pt
 from scorewright.params import DEFAULT_PARAMS
 from scorewright.plans.preparation import build_feature_matrix, load_applications
@@ -61,3 +62,14 @@ def decline_reasons(spark: SparkSession, base: str) -> DataFrame:
     """The up to four features that cost each applicant most points."""
     matrix, fit = _matrix_and_fit(spark, base)
     return decisions.decline_reasons(matrix, fit.points, fit.final_fit, fit.bins, params=P)
+
+
+def group_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Approvals at the best cutoff, defaults and predicted risk by gender, family status and age."""
+    matrix, fit = _matrix_and_fit(spark, base)
+    own = ["CODE_GENDER", "NAME_FAMILY_STATUS", "DAYS_BIRTH"]
+    points = pt.points_expression(fit.points, fit.final_fit, fit.bins, P)
+    scored = md.score(matrix.withColumn("points", points), P.key, fit.final_fit, fit.bins, fit.woe, P, extra=[P.label, "points", *own])
+    cutoff = decisions.best_cutoff(decisions.score_cutoffs(scored, "points", P.label))
+    groups = {c: F.col(c) for c in own[:2]} | {"age": decisions.age_decade(F.col("DAYS_BIRTH"))}
+    return decisions.group_outcomes(scored, groups, cutoff, label=P.label)

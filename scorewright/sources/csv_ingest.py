@@ -38,7 +38,7 @@ STATUS_SCHEMA = T.StructType([
 # A field behind its comma: quoted (with doubled quotes inside, up to the end if never closed) or plain.
 _FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"[^,]*|\z)|[^,]*)'
 _QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"?([^,]*)\z'
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def split_csv_line(line: Column) -> Column:
@@ -56,7 +56,8 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _null_token(v):
+def null_token(v: Column) -> Column:
+    """``v``, null where it reads as a missing value."""
     return F.when(v.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(v)
 
 
@@ -85,11 +86,11 @@ def infer_layout(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     cells = data.select("file_name", F.posexplode("fields").alias("idx", "raw")).select(
-        "file_name", "idx", _null_token(F.col("raw")).alias("value")
+        "file_name", "idx", null_token(F.col("raw")).alias("value")
     )
     trimmed = F.trim(F.col("value"))
     is_int = trimmed.rlike(r"^[+-]?[0-9]+$") & F.expr("try_cast(trim(value) AS BIGINT)").isNotNull()
-    is_num = trimmed.rlike(_NUMBER)
+    is_num = trimmed.rlike(NUMBER)
     types = cells.filter(F.col("value").isNotNull()).groupBy("file_name", "idx").agg(
         F.bool_and(is_int).alias("all_int"), F.bool_and(is_num).alias("all_num")
     )
@@ -147,7 +148,7 @@ def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, table
         names = _unique_names([n for _, n, _ in cols])
         exprs = []
         for (i, _, t), name in zip(cols, names):
-            v = _null_token(F.try_element_at(F.col("fields"), F.lit(i + 1)))
+            v = null_token(F.try_element_at(F.col("fields"), F.lit(i + 1)))
             v = F.trim(v) if t != "string" else v
             exprs.append(v.cast(t).alias(name))
         table = parsed.filter((F.col("file_name") == f) & (F.col("line_no") > 1)).orderBy("line_no").select(*exprs)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from scorewright.functions.ranks import nth_largest
-from scorewright.operators.decisions import decline_reasons, score_cutoffs
+from scorewright.operators.decisions import age_decade, best_cutoff, decline_reasons, group_outcomes, score_cutoffs
 from scorewright.operators.loan_history import credits_at_application, delinquency_transitions, loan_arrears, vintage_curves
 from scorewright.plans import decision_jobs, validation_jobs
 
@@ -118,6 +118,30 @@ def test_cutoffs_add_up(spark):
     assert good.true_positive_rate is None and good.separation is None
 
 
+def test_groups_are_set_against_the_largest(spark):
+    rng = random.Random(8)
+    rows = [(rng.uniform(90, 110), rng.random(), int(rng.random() < 0.3), rng.choice(["F", "M", "M", None]), -rng.randint(7000, 25000)) for _ in range(300)]
+    rows += [(80.0, 0.5, 1, "XNA", -7305), (80.0, 0.5, 0, "XNA", -7304)]
+    df = spark.createDataFrame(rows, "points double, probability double, TARGET long, sex string, born long")
+    cutoff = best_cutoff(score_cutoffs(df))
+    events = sum(r[2] for r in rows)
+    gap = lambda c: sum(r[2] for r in rows if int(r[0] + 0.5) < c) / events - sum(1 - r[2] for r in rows if int(r[0] + 0.5) < c) / (len(rows) - events)
+    assert gap(cutoff) == pytest.approx(max(map(gap, range(80, 112)))) and all(gap(c) < gap(cutoff) - 1e-12 for c in range(80, cutoff) if any(int(r[0] + 0.5) == c for r in rows))
+    found = {(r.attribute, r.group_value): r[2:] for r in group_outcomes(df, {"sex": df.sex, "age": age_decade(df.born)}, cutoff).collect()}
+    groups = {}
+    for r in rows:
+        for g in (("sex", r[3]), ("age", str(int(-r[4] / 365.25) // 10 * 10))):
+            groups.setdefault(g, []).append(r)
+    assert found.keys() == groups.keys() and ("age", "10") in found and found["sex", "XNA"][1] == 0
+    rate = {g: sum(int(r[0] + 0.5) >= cutoff for r in m) / len(m) for g, m in groups.items()}
+    for g, members in groups.items():
+        base = max((len(m), rate[o]) for o, m in groups.items() if o[0] == g[0])[1]
+        means = [sum(r[k] for r in members) / len(members) for k in (2, 1)]
+        assert found[g] == pytest.approx((len(members), rate[g] * len(members), rate[g], rate[g] / base, *means))
+    nobody = group_outcomes(df, {"sex": df.sex}, 1000).collect()
+    assert {(r.approved, r.impact_ratio) for r in nobody} == {(0, None)}
+
+
 def test_reasons_come_from_one_projection(spark):
     features = [f"f{k}" for k in range(6)]
     bins = pd.DataFrame([
