@@ -26,6 +26,7 @@ from scorewright.llm.texts import word_hashes
 from scorewright.session import run_dir
 
 DEPTH = 4
+_SHARED = 1  # nodes up to this depth are summed over groups of contexts
 _END = 0xFF  # never occurs in UTF-8: ends every text and fills the context before it
 _END_WORD = np.array([-1], dtype=np.int64)
 _CHUNK = 1 << 21
@@ -105,17 +106,21 @@ def log_weighted(own: np.ndarray, below: np.ndarray) -> np.ndarray:
 
 
 class Tree:
-    """The decisions of one bit position, for all contexts that end in one byte (depths 1 to D)."""
+    """The decisions of one bit position, for contexts that are complete from depth 2 on.
+
+    The nodes of depths 0 and 1 draw on contexts of other groups too. A node is numbered by its
+    decision (1, then the bits decided so far) and, at depth 1, the last byte.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, bit: int):
         symbol, context = keys & 0xFF, keys >> 8
-        self.prefix, self.is_one = symbol >> (8 - bit), (symbol >> (7 - bit)) & 1
-        place = (self.prefix << (8 * DEPTH)) | context
+        self.is_one = (symbol >> (7 - bit)) & 1
+        place = (((1 << bit) + (symbol >> (8 - bit))) << (8 * DEPTH)) | context
         self.order = np.argsort(place, kind="stable")
         place, ones = place[self.order], self.is_one[self.order] == 1
         counts = counts[self.order].astype(np.float64)
         self.levels, below, starts_below = {}, None, None
-        for depth in range(DEPTH, 0, -1):
+        for depth in range(DEPTH, _SHARED, -1):
             level = place >> (8 * (DEPTH - depth))
             new = np.concatenate([[True], level[1:] != level[:-1]])
             starts = np.flatnonzero(new)
@@ -126,17 +131,18 @@ class Tree:
                 weighted = log_weighted(own, np.add.reduceat(below, np.searchsorted(starts_below, starts)))
             self.levels[depth] = (np.cumsum(new) - 1, n0, n1, np.exp(own - weighted) / (1 if below is None else 2))
             below, starts_below = weighted, starts
-        self.top = (place[starts] >> (8 * DEPTH), n0, n1, weighted)
+        self.nodes = place >> (8 * (DEPTH - _SHARED))
+        self.top = (self.nodes[starts], n0, n1, weighted)
 
-    def probability(self, root: np.ndarray) -> np.ndarray:
-        """Of each key's decision. ``root`` has the zeros, ones and weight of depth 0 by prefix. Contexts never seen leave it to shorter ones."""
+    def probability(self, shared: list[np.ndarray]) -> np.ndarray:
+        """Of each key's decision. ``shared`` has the zeros, ones and weight of each node of depths 0 and 1. Contexts never seen leave it to shorter ones."""
         mixed, seen = None, None
         ones = self.is_one[self.order] == 1
         for depth in range(DEPTH, -1, -1):
-            if depth:
+            if depth > _SHARED:
                 node, n0, n1, weight = self.levels[depth]
             else:
-                node, (n0, n1, weight) = self.prefix[self.order], root
+                node, (n0, n1, weight) = self.nodes >> (8 * (_SHARED - depth)), shared[depth]
             n0, n1, weight = n0[node], n1[node], weight[node]
             own = (np.where(ones, n1, n0) + 0.5) / (n0 + n1 + 1)
             mixed = own if mixed is None else np.where(seen, weight * own + (1 - weight) * mixed, own)
@@ -149,32 +155,49 @@ class Tree:
 def _tops(table: pa.Table) -> pa.Table:
     keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
     tops = [Tree(keys, counts, bit).top for bit in range(8)]
-    # Bit position and prefix number the 255 decisions of a byte from 1.
-    names = np.concatenate([(1 << bit) + np.asarray(prefix) for bit, (prefix, *_) in enumerate(tops)])
-    n0, n1, weighted = (np.concatenate([t[k] for t in tops]) for k in (1, 2, 3))
-    return pa.table({"decision": names, "n0": n0, "n1": n1, "weighted": weighted})
-
-
-def _values(grams: DataFrame) -> DataFrame:
-    """``(key, value)``: log10 of the probability of each byte in its context."""
-    by_byte = grams.groupBy(F.shiftright("key", 8 * DEPTH).alias("last_byte"))
-    tops = by_byte.applyInArrow(_tops, "decision long, n0 double, n1 double, weighted double")
-    rows = tops.groupBy("decision").agg(F.sum("n0"), F.sum("n1"), F.sum("weighted")).collect()  # 255 at most
-    root = np.zeros((3, 256))
-    for decision, n0, n1, below in rows:
-        root[:, decision] = n0, n1, below
-    own = log_estimate(root[0], root[1])
-    root[2] = np.exp(own - log_weighted(own, root[2])) / 2
+    node, n0, n1, weighted = (np.concatenate([t[k] for t in tops]) for k in range(4))
+    return pa.table({"node": node, "n0": n0, "n1": n1, "weighted": weighted})
+
+
+def shared_nodes(rows: list[tuple[int, float, float, float]]) -> list[np.ndarray]:
+    """Zeros, ones and weight of the nodes of depths 0 and 1, from ``(node, zeros, ones, log weighted below)`` of depth 1."""
+    shared = []
+    sums = np.zeros((3, 256 << (8 * _SHARED)))
+    for node, *values in rows:
+        sums[:, node] = values
+    for depth in range(_SHARED, -1, -1):
+        n0, n1, below = sums
+        own = log_estimate(n0, n1)
+        weighted = log_weighted(own, below)
+        shared.insert(0, np.stack([n0, n1, np.exp(own - weighted) / 2]))
+        if depth:
+            sums = np.stack([n0, n1, weighted]).reshape(3, -1, 256).sum(axis=2)
+    return shared
+
+
+def _values(grams: DataFrame, groups: int) -> DataFrame:
+    """``(key, value)``: log10 of the probability of each byte in its context.
+
+    Contexts that end in the same two bytes share a group. There are at most 2^24 of
+    them with their next bytes, so that a group is bounded whatever the corpus holds.
+    """
+    last_two = F.shiftright("key", 8 * (DEPTH - _SHARED))
+    by_context = grams.groupBy(F.pmod(F.xxhash64(last_two), F.lit(groups)).alias("context_group"))
+    tops = by_context.applyInArrow(_tops, "node long, n0 double, n1 double, weighted double")
+    # 65,280 nodes of depth 1 at most: 255 decisions after each last byte.
+    rows = tops.groupBy("node").agg(F.sum("n0"), F.sum("n1"), F.sum("weighted")).collect()
+    shared = shared_nodes(rows)
 
     def score(table: pa.Table) -> pa.Table:
         keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
-        value = sum(np.log10(Tree(keys, counts, bit).probability(root[:, 1 << bit : 2 << bit])) for bit in range(8))
+        value = sum(np.log10(Tree(keys, counts, bit).probability(shared)) for bit in range(8))
         return pa.table({"key": keys, "value": value})
 
-    return by_byte.applyInArrow(score, "key long, value double")
+    return by_context.applyInArrow(score, "key long, value double")
 
 
-def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 48_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 48_000_000,
+                group_contexts: int = 500_000) -> DataFrame:
     """Score every text under models learned from the rows where the SQL condition ``held_out`` is not true.
 
     Returns ``id_col``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
@@ -199,7 +222,8 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     counts = spark.read.schema("key long, n long").parquet(f"{folder}/counts")
     words = counts.where("key < 0")
     train_tokens, distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    values = _values(counts.where("key >= 0")).union(words.select("key", F.col("n").cast("double")))
+    grams = counts.where("key >= 0")
+    values = _values(grams, max(256, grams.count() // group_contexts)).union(words.select("key", F.col("n").cast("double")))
     answers = asked.select("block", "key").join(values, "key")
     per_token = np.log10(train_tokens + distinct + 1)
 
