@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 HASH_PREFIX_HEX = 4
@@ -137,23 +137,29 @@ def running_totals(
     partition_cols: Sequence[str] = (),
     n_buckets: int = 64,
     accuracy: int = 10_000,
+    rows_per_bucket: int = 2_000_000,
 ) -> DataFrame:
     """Add ``<v>_below`` = sum of ``v`` over rows of the same partition whose
     ``order_col`` is strictly smaller. ``order_col`` must be distinct within a
     partition (aggregate first) and non-null.
 
-    The quantile bounds travel as a literal (partitions x ``n_buckets``
-    doubles), and the per-bucket offsets as a broadcast of the same bounded
-    size, so the only large-table work is one shuffle into
-    ``(partition, bucket)`` windows.
+    Each partition is cut at quantiles into ``n_buckets``, or into more where that
+    leaves over ``rows_per_bucket`` in one, so that no task sorts a fixed share of
+    the table. The bounds travel as a literal and the offsets per bucket as a
+    broadcast (one number per partition and bucket each), so the only large-table
+    work is one shuffle into ``(partition, bucket)`` windows.
     """
     parts = list(partition_cols)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds_rows = (
-        df.groupBy(*parts)
-        .agg(F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy).alias("_bounds"))
-        .collect()
-    )
+
+    def cut(buckets: int) -> list[Row]:
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = F.percentile_approx(F.col(order_col).cast("double"), probs, max(accuracy, 10 * buckets))
+        return df.groupBy(*parts).agg(F.count(F.lit(1)).alias("_rows"), bounds.alias("_bounds")).collect()
+
+    bounds_rows = cut(n_buckets)
+    needed = -(-max((r["_rows"] for r in bounds_rows), default=0) // rows_per_bucket)
+    if needed > n_buckets:
+        bounds_rows = cut(needed)
     if parts:
         keys = []
         vals = []

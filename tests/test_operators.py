@@ -40,11 +40,12 @@ def test_mean_of_last_n_equals_brute_force(spark):
         assert found[k] == pytest.approx(brute[k]) if brute[k] is not None else found[k] is None
 
 
-def test_running_totals_match_cumsum(spark):
+@pytest.mark.parametrize("rows_per_bucket", [1000, 5])
+def test_running_totals_match_cumsum(spark, rows_per_bucket):
     rng = np.random.default_rng(5)
     rows = [(g, float(v), int(rng.integers(1, 9))) for g in ("a", "b") for v in rng.permutation(500)]
     df = spark.createDataFrame(rows, "feature string, value double, n bigint").repartition(7)
-    got = running_totals(df, "value", ["n"], ["feature"], n_buckets=8).toPandas()
+    got = running_totals(df, "value", ["n"], ["feature"], n_buckets=8, rows_per_bucket=rows_per_bucket).toPandas()
     for g, part in got.groupby("feature"):
         part = part.sort_values("value")
         want = part["n"].cumsum() - part["n"]
