@@ -1,78 +1,45 @@
-"""Keep the modelling table keyed by applicant current as history rows stream in.
-
-The five history streams are unioned into one stream of
-``(table, SK_ID_CURR, payload)`` rows, so one micro-batch sequence orders
-all arrivals. Each batch
-
-1. appends its rows to a per-table store under ``store/<table>/batch=<id>``
-   (a replayed batch rewrites its own folder),
-2. finds the applicants it touched, restricts every store to them with a
-   semi join and recomputes their feature-matrix rows from all their rows,
-3. upserts those rows into the keyed table as version ``id + 1``.
-
-Version 0 holds every applicant with null features, so applicants without
-history keep nulls; after every row has arrived the table equals the batch
-feature matrix. Late, repeated and versioned rows count as in the batch job
-because the store keeps every stored copy.
+"""Keep the modelling table current, by applicant, as history rows stream in.
+
+The history streams are one stream of rows with the columns of all tables, so one
+sequence of micro-batches orders all arrivals. Each batch adds its rows to the
+totals of the applicants it touches (see :mod:`scorewright.streaming.rollup_state`)
+and upserts their features; earlier history isn't read again. After every row has
+arrived, the table equals the batch feature matrix. Late, repeated and versioned
+rows count as they do there.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.operators import rollups as ru
-from scorewright.session import list_dirs
 from scorewright.sources import tables as tb
-from scorewright.streaming.keyed_table import KeyedTable
-
-COMPACT_EVERY = 20  # versions between compacted snapshots
+from scorewright.streaming.rollup_state import keep_current
 from scorewright.streaming.sources import run_available, table_stream
 
 KEY = "SK_ID_CURR"
 
 
-def _store_paths(spark: SparkSession, root: str, table: str, upto: int) -> list[str]:
-    out = []
-    for d in list_dirs(spark, f"{root}/store/{table}"):
-        if d.startswith("batch=") and int(d.split("=", 1)[1]) <= upto:
-            out.append(f"{root}/store/{table}/{d}")
-    return out
+def maintain_rollups(spark: SparkSession, folder: str, out_dir: str, specs: Sequence[ru.RollupSpec],
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rolled-up features of every key that has history in ``folder``, kept in ``<out_dir>/rollups``."""
+    streams = [
+        table_stream(spark, folder, s.table, max_files_per_trigger).select(F.lit(s.table).alias("table"), *tb.ROLLUP_COLUMNS[s.table])
+        for s in specs
+    ]
+    arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    table, step = keep_current(spark, arrivals, specs, KEY, f"{out_dir}/rollups")
+    run_available(arrivals.writeStream.foreachBatch(step), f"{out_dir}/rollups_checkpoint")
+    return table.read()
 
 
 def maintain_feature_matrix(spark: SparkSession, folder: str, out_dir: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every applicant with the features of all history that has arrived; without any, they are null."""
+    rolled = maintain_rollups(spark, folder, out_dir, ru.FEATURE_SPECS, max_files_per_trigger)
     apps = tb.read_table(spark, folder, tb.APPLICATIONS)
-    schemas = {n: tb.read_projected(spark, folder, n).schema for n in tb.HISTORY_TABLES}
-    streams = []
-    for n in tb.HISTORY_TABLES:
-        s = table_stream(spark, folder, n, max_files_per_trigger).select(*tb.ROLLUP_COLUMNS[n])
-        streams.append(s.select(F.lit(n).alias("table"), F.col(KEY),
-                                F.to_json(F.struct(*[F.col(c) for c in tb.ROLLUP_COLUMNS[n]])).alias("payload")))
-    arrivals = reduce(DataFrame.unionByName, streams)
-
-    empty = ru.feature_matrix(apps, {n: spark.createDataFrame([], schemas[n]) for n in tb.HISTORY_TABLES})
-    table = KeyedTable(spark, f"{out_dir}/table", [KEY], empty.schema)
-    if 0 not in table.versions():
-        table.write(empty, 0)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for n in tb.HISTORY_TABLES:
-            rows = batch.filter(F.col("table") == n).select(F.from_json("payload", schemas[n]).alias("r")).select("r.*")
-            rows.write.mode("overwrite").parquet(f"{out_dir}/store/{n}/batch={batch_id}")
-        touched = batch.filter(F.col(KEY).isNotNull()).select(KEY).distinct()
-        cohort = apps.join(touched, KEY, "left_semi")
-        history = {}
-        for n in tb.HISTORY_TABLES:
-            paths = _store_paths(spark, out_dir, n, batch_id)
-            stored = spark.read.schema(schemas[n]).parquet(*paths) if paths else spark.createDataFrame([], schemas[n])
-            history[n] = ru.semi_join_cohort(stored, touched, KEY)
-        table.write(ru.feature_matrix(cohort, history), batch_id + 1)
-        table.maybe_compact(batch_id + 1, COMPACT_EVERY)
-        batch.unpersist()
-
-    run_available(arrivals.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
-    return table.read().select(*empty.columns)
+    return ru.left_join_features(apps, rolled.select(KEY, *ru.feature_names()), KEY)

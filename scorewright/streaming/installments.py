@@ -1,82 +1,19 @@
 """Keep the installment rollup current while payment rows stream in.
 
-The stored state per applicant is mergeable: the count and sum of non-null
-payments and the last three rows in payment order. Each micro-batch folds its
-rows into partial states (a partial aggregate, and the last-rows window of
-the batch rollup, which limits a hot applicant's rows before the shuffle),
-merges them with the stored states of the applicants it touched, and
-upserts the result. Late rows that sort among an applicant's last three
-replace older ones; repeated rows count each time they arrive.
+Late rows that sort among an applicant's last three replace older ones; repeated
+rows count each time they arrive.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from scorewright.operators.rollups import INSTALLMENTS_SPEC, last_n_rows
-from scorewright.sources.tables import ROLLUP_COLUMNS
-from scorewright.streaming.keyed_table import KeyedTable
-
-COMPACT_EVERY = 20  # versions between compacted snapshots
-from scorewright.streaming.sources import run_available, table_stream
-
-KEY = "SK_ID_CURR"
-SPEC = INSTALLMENTS_SPEC.last_n
-ROW_FIELDS = [*SPEC.order, SPEC.column]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField(KEY, T.LongType()),
-    T.StructField("pay_count", T.LongType()),
-    T.StructField("pay_sum", T.DoubleType()),
-    T.StructField("last_rows", T.ArrayType(T.StructType([
-        T.StructField("DAYS_INSTALMENT", T.LongType()),
-        T.StructField("DAYS_ENTRY_PAYMENT", T.LongType()),
-        T.StructField("SK_ID_PAYMENT", T.LongType()),
-        T.StructField("AMT_PAYMENT", T.DoubleType()),
-    ]))),
-])
-
-
-def fold_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """New states of the keys in ``batch``, from their old ``state`` rows."""
-    rows = batch.filter(F.col(KEY).isNotNull()).select(KEY, *ROW_FIELDS)
-    sums = rows.groupBy(KEY).agg(F.count(SPEC.column).alias("pay_count"), F.sum(SPEC.column).alias("pay_sum"))
-    old = state.join(rows.select(KEY).distinct(), KEY, "left_semi")
-    old_rows = old.select(KEY, F.explode("last_rows").alias("r")).select(KEY, *[F.col(f"r.{c}").alias(c) for c in ROW_FIELDS])
-    candidates = last_n_rows(rows, KEY, SPEC).unionByName(old_rows)
-    last = last_n_rows(candidates, KEY, SPEC).groupBy(KEY).agg(
-        F.collect_list(F.struct(*[F.col(c) for c in ROW_FIELDS])).alias("last_rows")
-    )
-    totals = sums.unionByName(old.select(KEY, "pay_count", "pay_sum")).groupBy(KEY).agg(
-        F.sum("pay_count").alias("pay_count"), F.sum("pay_sum").alias("pay_sum")
-    )
-    return totals.join(last, KEY, "inner").select(KEY, "pay_count", "pay_sum", "last_rows")
-
-
-def features(state: DataFrame) -> DataFrame:
-    """``SK_ID_CURR, AVG_PAYMENT_AMOUNT, AVG_LAST_3_PAYMENTS`` from states."""
-    pays = F.transform("last_rows", lambda r: r[SPEC.column])
-    n_last = F.size(F.filter(pays, lambda p: p.isNotNull()))
-    sum_last = F.aggregate(pays, F.lit(0.0), lambda acc, p: acc + F.coalesce(p, F.lit(0.0)))
-    return state.select(
-        KEY,
-        F.when(F.col("pay_count") > 0, F.col("pay_sum") / F.col("pay_count")).alias("AVG_PAYMENT_AMOUNT"),
-        F.when(n_last > 0, sum_last / n_last).alias("AVG_LAST_3_PAYMENTS"),
-    )
+from scorewright.operators.rollups import INSTALLMENTS_SPEC
+from scorewright.streaming.feature_upsert import KEY, maintain_rollups
 
 
 def maintain_installment_rollup(spark: SparkSession, folder: str, out_dir: str,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = table_stream(spark, folder, "installments_payments", max_files_per_trigger).select(
-        *ROLLUP_COLUMNS["installments_payments"]
-    )
-    table = KeyedTable(spark, f"{out_dir}/state", [KEY], STATE_SCHEMA)
-
-    def step(df: DataFrame, batch_id: int) -> None:
-        table.write(fold_batch(table.read(before=batch_id), df), batch_id)
-        table.maybe_compact(batch_id, COMPACT_EVERY)
-
-    run_available(stream.writeStream.foreachBatch(step), f"{out_dir}/checkpoint")
-    return features(table.read())
+    """``SK_ID_CURR, AVG_PAYMENT_AMOUNT, AVG_LAST_3_PAYMENTS`` of every applicant with payments."""
+    rollup = maintain_rollups(spark, folder, out_dir, [INSTALLMENTS_SPEC], max_files_per_trigger)
+    return rollup.select(KEY, *INSTALLMENTS_SPEC.feature_names)
