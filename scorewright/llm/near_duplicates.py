@@ -242,7 +242,7 @@ def near_duplicates(
     common = F.size(F.array_intersect("full", "other_full"))
     is_link = (F.col("node") < F.col("other_node")) & apart & once & ((100 + percent) * common >= percent * (F.col("n") + F.col("other_n")))
     more = left.join(right, (F.col("hub") == F.col("other_hub")) & is_link).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
-    more = cut_lineage(more)
+    more = cut_lineage(more.distinct())  # the split lists of a family leave thousands of tasks with few links
     if not more.isEmpty():
         found = connected(more.union(found.select("node", "component")))
 
