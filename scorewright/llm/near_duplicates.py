@@ -124,8 +124,11 @@ def _full_sets(ids: DataFrame, docs: DataFrame, words: int) -> DataFrame:
 
 def _likely(a: str, b: str) -> Column:
     """Whether two sketches hold enough of the smallest values of their union in common."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
-    return F.size(F.array_intersect(union, F.array_intersect(a, b))) >= LEAST_OVERLAP * F.least(F.lit(SKETCH), F.size(F.array_union(a, b)))
+    both = F.array_intersect(a, b)
+    enough = lambda found, union_size: F.size(found) >= LEAST_OVERLAP * F.least(F.lit(SKETCH), union_size)
+    possible = enough(both, F.greatest(F.size(a), F.size(b)))  # one set operation settles most pairs that fail
+    union = F.array_union(a, b)
+    return possible & enough(F.array_intersect(F.slice(F.array_sort(union), 1, SKETCH), both), F.size(union))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
