@@ -1,11 +1,13 @@
 """Phrases whose words keep company more often than chance: collocations.
 
-Phrases are counted by dynamic itemset counting. The documents are dealt into
-shards that are scanned in a cycle. Words are counted from the first scan on; a
-longer phrase joins in as soon as both of its subphrases (without the last and
-without the first word) have reached the threshold, and leaves after one full
-cycle, when it has met every shard once. So several lengths are counted in one
-scan, and phrases with a rare part are never counted at all.
+Words are counted first, and each text is stored as the numbers of its frequent
+words. Longer phrases are then counted by dynamic itemset counting. The texts
+are dealt into shards that are scanned in a cycle. Pairs of frequent words are
+counted from the first scan on; a longer phrase joins in as soon as both of its
+subphrases (without the last and without the first word) have reached the
+threshold, and leaves after one full cycle, when it has met every shard once. So
+several lengths are counted in one scan, and phrases with a rare part are never
+counted at all.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,10 +29,7 @@ from scorewright.session import run_dir
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _BLANKED = bytes.maketrans(BREAKS, b" " * len(BREAKS))
-COUNTS = "key long, check long, size int, begin int, n long"
-_COUNT_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-NAMES = "key long, check long, size int, lang string, phrase string"
-_NAME_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string()]
+WORDS = "lang string, word string, key long, n long"
 
 
 class WordBlock:
@@ -43,163 +43,165 @@ class WordBlock:
         codes = {name: k for k, name in enumerate(dict.fromkeys(langs))}
         self.langs = list(codes)
         seeds = [int.from_bytes(hashlib.blake2b(n.encode(), digest_size=8).digest(), "little") for n in codes]
-        self.seeds = np.array(seeds, dtype=np.uint64)
-        first_bytes = np.cumsum([0, *[len(p) + 1 for p in parts[:-1]]])
-        self.lang = np.array([codes[x] for x in langs])[np.searchsorted(first_bytes, self.starts, side="right") - 1]
+        first_bytes = np.cumsum([0, *[len(p) + 1 for p in parts]])
+        self.firsts = np.searchsorted(self.starts, first_bytes)
+        self.lang = np.repeat([codes[x] for x in langs], np.diff(self.firsts))
         self.piece = np.cumsum(_IS_BREAK[np.frombuffer(self.text, dtype=np.uint8)], dtype=np.int32)[self.starts]
-        self.words = mix(word_hashes(flat, fold_case=False) + self.seeds[self.lang])
-
-    def phrases(self, max_words: int) -> Iterator[tuple[int, np.ndarray]]:
-        """For each size: a hash of the run of so many words that starts at each word."""
-        key = self.words
-        for size in range(1, max_words + 1):
-            if size > 1:
-                key = mix(key[:-1] * np.uint64(3) + self.words[size - 1 :])
-            if not len(key):
-                return
-            yield size, key
-
-    def check(self, first: np.ndarray, size: int) -> np.ndarray:
-        """A second hash of the runs of ``size`` words that start at the words ``first``."""
-        out = self.words[first]
-        for k in range(1, size):
-            out = mix(out * np.uint64(5) + self.words[first + k])
-        return out
-
-    def whole(self, size: int) -> np.ndarray:
-        """Whether the run of ``size`` words that starts at each word lies within one piece."""
-        n = len(self.piece) - size + 1
-        return self.piece[:n] == self.piece[size - 1 :]
-
-    def phrase(self, first: int, size: int) -> str:
-        return b" ".join(self.text[self.starts[first] : self.ends[first + size - 1]].split()).decode()
-
-
-def _counts(block: WordBlock, step: int, shards: int, max_words: int, reached: np.ndarray) -> Iterator[tuple]:
-    """Columns of ``COUNTS`` for the phrases that are being counted at ``step``, by size.
-
-    ``reached`` holds, by hash slot, the first step at which a phrase of that
-    slot may be part of a longer one, or 0. Phrases that share a slot only make
-    more phrases be counted; no count depends on it. Size 0 counts all words.
+        self.words = mix(word_hashes(flat, fold_case=False) + np.array(seeds, dtype=np.uint64)[self.lang]).view(np.int64)
+
+    def counts(self) -> tuple:
+        """Columns of ``WORDS``; a null word counts all words of its language."""
+        keys, first, n = np.unique(self.words, return_index=True, return_counts=True)
+        spans = zip(self.starts[first].tolist(), self.ends[first].tolist(), strict=True)
+        words = [self.text[start:end].decode() for start, end in spans]
+        langs = [self.langs[k] for k in self.lang[first].tolist()]
+        totals = np.bincount(self.lang, minlength=len(self.langs))
+        nothing = np.zeros(len(totals), dtype=np.int64)
+        return langs + self.langs, words + [None] * len(totals), np.append(keys, nothing), np.append(n, totals)
+
+    def numbers(self, known: np.ndarray) -> list[bytes]:
+        """Each text as 32-bit numbers: a word's place in the sorted hashes ``known``, from 1.
+
+        0 stands for a word that isn't known, and follows every piece.
+        """
+        if not len(known) or not len(self.words):
+            return [b""] * (len(self.firsts) - 1)
+        found = np.minimum(np.searchsorted(known, self.words), len(known) - 1)
+        place = np.arange(len(found)) + np.cumsum(np.diff(self.piece, prepend=self.piece[0]) > 0)
+        out = np.zeros(place[-1] + 2, dtype=np.int32)
+        out[place] = np.where(known[found] == self.words, found + 1, 0)
+        bounds = np.append(place, len(out))[self.firsts].tolist()
+        return [out[start:end].tobytes() for start, end in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _phrase_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """A hash of each phrase, given as columns of two words each."""
+    key = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        key = mix(key * np.uint64(3) + column.view(np.uint64))
+    return key
+
+
+def _counts(words: np.ndarray, step: int, shards: int, max_words: int, reached: tuple[np.ndarray, np.ndarray]) -> Iterator[list]:
+    """For each size, the phrases that are being counted at ``step``: columns of two words each, first step, count.
+
+    ``reached`` holds sorted hashes of frequent phrases, and the first step at
+    which each may be part of a longer one. Phrases that share a hash only make
+    more phrases be counted; no count depends on it.
     """
-    mask = np.uint64(len(reached) - 1)
-    if step < shards:
-        yield block.seeds, block.seeds, 0, np.zeros(len(block.seeds)), np.bincount(block.lang, minlength=len(block.seeds))
-    known = None
-    for size, key in block.phrases(max_words):
-        if size == 1:
-            begin = np.zeros(len(key), dtype=np.uint8)
-            at = np.arange(len(key) if step < shards else 0)
-        else:
-            begin = np.maximum(known[:-1], known[1:])
-            counted = (known[:-1] > 0) & (known[1:] > 0) & (begin.astype(np.int16) + shards > step)
-            at = np.flatnonzero(counted & block.whole(size))
-        known = reached[key & mask]
-        _, first, n = np.unique(key[at], return_index=True, return_counts=True)
-        at = at[first]
-        yield key[at], block.check(at, size), size, begin[at], n
-
-
-def _names(block: WordBlock, max_words: int, wanted: np.ndarray, told: set[int]) -> Iterator[tuple]:
-    """Rows of ``NAMES`` for phrases whose slot is ``wanted`` and which aren't in ``told`` yet."""
-    mask = np.uint64(len(wanted) - 1)
-    for name, seed in zip(block.langs, block.seeds.view(np.int64).tolist(), strict=True):
-        if seed not in told:
-            told.add(seed)
-            yield seed, seed, 0, name, ""
-    for size, key in block.phrases(max_words):
-        at = np.flatnonzero((wanted[key & mask] > 0) & block.whole(size))
-        keys, first = np.unique(key[at].view(np.int64), return_index=True)
-        at = at[first]
-        for k, one, check in zip(at.tolist(), keys.tolist(), block.check(at, size).view(np.int64).tolist(), strict=True):
-            if one not in told:
-                told.add(one)
-                yield one, check, size, block.langs[block.lang[k]], block.phrase(k, size)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], block_chars: int = 2**22) -> Iterator[WordBlock]:
-    """Blocks of texts; memory is bounded by a block or the longest text."""
-    texts, langs, chars = [], [], 0
+    keys, steps = reached
+    at = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
+    begin = np.zeros(len(at), dtype=np.int32)
+    for size in range(2, max_words + 1):
+        word = lambda k: words[at + k].astype(np.int64) if k < size else np.zeros(len(at), dtype=np.int64)
+        columns = [word(k) << 32 | word(k + 1) for k in range(0, max_words, 2)]
+        counted = begin + shards > step
+        if counted.any():
+            rows = [c[counted] for c in (*columns, begin)]
+            order = np.lexsort(rows[(size - 1) // 2 :: -1])
+            rows = [c[order] for c in rows]
+            first = np.flatnonzero(np.append(True, np.any([c[1:] != c[:-1] for c in rows], axis=0)))
+            yield [*[c[first] for c in rows], np.diff(first, append=len(order))]
+        if not len(keys) or not len(at) or size == max_words:
+            return
+        key = _phrase_keys(columns)
+        found = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        known = keys[found] == key
+        at, since = at[known], steps[found[known]]
+        both = np.flatnonzero(np.diff(at) == 1)
+        at, begin = at[both], np.maximum(since[both], since[both + 1])
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], block_size: int = 2**21) -> Iterator[list[list]]:
+    """The columns of many rows; memory is bounded by a block or the longest text."""
+    rows, size = [], 0
     for batch in batches:
-        for text, lang in zip(batch.column(0), batch.column(1), strict=True):
-            texts.append(text.as_py())
-            langs.append(lang.as_py())
-            chars += len(texts[-1])
-            if chars >= block_chars:
-                yield WordBlock(texts, langs)
-                texts, langs, chars = [], [], 0
-    if texts:
-        yield WordBlock(texts, langs)
+        for row in zip(*batch.columns, strict=True):
+            rows.append([x.as_py() for x in row])
+            size += len(rows[-1][0])
+            if size >= block_size:
+                yield list(zip(*rows, strict=True))
+                rows, size = [], 0
+    if rows:
+        yield list(zip(*rows, strict=True))
 
 
-def _record_batch(columns: Iterable, schema: str, types: list[pa.DataType]) -> pa.RecordBatch:
-    arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-    return pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in schema.split(", ")])
-
-
-def frequent_phrases(
-    docs: DataFrame, min_count: int, max_words: int, text_col: str = "text", lang_col: str = "lang", shards: int = 3, slots: int = 2**22
-) -> DataFrame:
+def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, text_col: str = "text", lang_col: str = "lang", shards: int = 3) -> DataFrame:
     """``lang, size, phrase, n`` of every phrase of up to ``max_words`` words found ``min_count`` times in a language.
 
-    Size 0 holds the number of all words of the language. ``slots`` (a power of
-    two) bounds what every task is sent: one byte a slot. Phrases are counted by
-    two hashes; only frequent ones are read out as text, in a last scan.
+    Size 0 holds the number of all words of the language. ``docs`` is read twice.
+    Tasks are sent 8 bytes for each frequent word, or 12 for each frequent phrase
+    that may be part of a longer one.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "collocations", uuid.uuid4().hex)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = docs.select(text.alias("text"), F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("und")).alias("lang"))
-    source.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("text string, lang string, shard int").parquet(f"{folder}/texts")
 
-    def scan(step: int, sent) -> DataFrame:
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
-                for key, check, size, begin, n in _counts(block, step, shards, max_words, sent.value):
-                    sizes = np.full(len(key), size)
-                    yield _record_batch([key.view(np.int64), check.view(np.int64), sizes, begin.astype(np.int32), n], COUNTS, _COUNT_TYPES)
+    def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, langs in _blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(WordBlock(texts, langs).counts(), word_types, strict=True)], word_names)
+
+    word_names, word_types = ["lang", "word", "key", "n"], [pa.string(), pa.string(), pa.int64(), pa.int64()]
+    words = source.mapInArrow(count_words, WORDS).groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    words.where((F.col("n") >= min_count) | F.col("word").isNull()).write.parquet(f"{folder}/words")
+    words = spark.read.schema(WORDS).parquet(f"{folder}/words")
+    known = spark.sparkContext.broadcast(np.sort(words.where("word is not null").select("key").toArrow().column(0).to_numpy()))
 
-        return texts.where(F.col("shard") == step % shards).select("text", "lang").mapInArrow(run, COUNTS)
+    def number_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts, langs in _blocks(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(WordBlock(texts, langs).numbers(known.value), pa.binary())], ["words"])
 
-    def slots_of(rows: DataFrame) -> np.ndarray:
-        return rows.select(F.col("key").bitwiseAND(slots - 1).cast("int").alias("slot")).distinct().toArrow().column(0).to_numpy()
+    numbered = source.mapInArrow(number_words, "words binary").withColumn("shard", F.pmod(F.xxhash64("words"), F.lit(shards)).cast("int"))
+    numbered.write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts")
+    numbered = spark.read.schema("words binary, shard int").parquet(f"{folder}/texts")
 
-    reached = np.zeros(slots, dtype=np.uint8)
-    unfinished, written, step, last = None, [], 0, 0
-    while step <= last + shards:
+    pairs = [f"words_{k}" for k in range(0, max_words, 2)]
+    schema = ", ".join([*[f"{c} long" for c in pairs], "begin int", "n long"])
+
+    def scan(step: int, sent) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (texts,) in _blocks(batches, 2**23):
+                for columns in _counts(np.frombuffer(b"".join(texts), dtype=np.int32), step, shards, max_words, sent.value):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*pairs, "begin", "n"])
+
+        return numbered.where(F.col("shard") == step % shards).select("words").mapInArrow(run, schema)
+
+    halves = [half for c in pairs for half in (F.shiftrightunsigned(c, 32), F.col(c).bitwiseAND(2**32 - 1))]
+    numbers = F.filter(F.array(*halves), lambda x: x > 0)
+    often, going_on = F.col("n") >= min_count, lambda step: F.col("begin") + shards - 1 > step
+    reached = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int32)
+    unfinished, finished, step, last = None, [], 0, 0
+    while step < last + shards:
         sent = spark.sparkContext.broadcast(reached)
-        counts = scan(step, sent).withColumn("reached", F.lit(None).cast("int"))
+        counts = scan(step, sent)
         if unfinished is not None:
             counts = counts.unionByName(unfinished)
-        total = counts.groupBy("key", "check", "size").agg(F.max("begin").alias("begin"), F.sum("n").alias("n"), F.min("reached").alias("reached"))
-        now = F.when(F.col("n") >= min_count, F.lit(step))
-        written.append(f"{folder}/counts_{step}")
-        total.withColumn("reached", F.coalesce("reached", now)).withColumn("step", F.lit(step)).write.parquet(written[-1])
+        total = counts.groupBy(*pairs).agg(F.max("begin").alias("begin"), F.sum("n").alias("n"))
+        total.where(often | going_on(step)).write.parquet(f"{folder}/counts_{step}")
         sent.destroy()
-        total = spark.read.parquet(written[-1])
-        found = slots_of(total.where((F.col("reached") == step) & F.col("size").between(1, max_words - 1)))
-        found = found[reached[found] == 0]
-        if len(found):
-            reached[found] = step + 1
+        total = spark.read.schema(schema).parquet(f"{folder}/counts_{step}")
+        parts = total.where(often & (F.size(numbers) < max_words)).select(*pairs).toArrow()
+        new = np.setdiff1d(_phrase_keys([c.to_numpy() for c in parts.columns]), reached[0])
+        if len(new):
             last = step + 1
-        unfinished = total.where(F.col("begin") + shards - 1 > step).drop("step")
+            keys, steps = np.append(reached[0], new), np.append(reached[1], np.full(len(new), last, dtype=np.int32))
+            order = np.argsort(keys)
+            reached = keys[order], steps[order]
+        unfinished = total.where(going_on(step))
+        finished.append(total.where(often & ~going_on(step)))
         step += 1
-    done = (F.col("begin") + shards - 1 == F.col("step")) & ((F.col("n") >= min_count) | (F.col("size") == 0))
-    frequent = spark.read.parquet(*written).where(done).select("key", "check", "size", "n")
-
-    wanted = np.zeros(slots, dtype=np.uint8)
-    wanted[slots_of(frequent.where("size > 0"))] = 1
-    sent = spark.sparkContext.broadcast(wanted)
-
-    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told: set[int] = set()
-        for block in _blocks(batches):
-            if rows := list(_names(block, max_words, sent.value, told)):
-                yield _record_batch(zip(*rows, strict=True), NAMES, _NAME_TYPES)
 
-    names = texts.select("text", "lang").mapInArrow(name, NAMES).groupBy("key", "check", "size").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    return cut_lineage(frequent.join(names, ["key", "check", "size"]).select("lang", "size", "phrase", "n"))
+    number = F.pandas_udf(lambda key: pd.Series(np.searchsorted(known.value, key) + 1), "long")
+    names = words.where("word is not null").select(number("key").alias("number"), "lang", "word")
+    frequent = finished[0]
+    for more in finished[1:]:
+        frequent = frequent.unionByName(more)
+    spelt = frequent.select(*pairs, "n", F.posexplode(numbers).alias("place", "number")).join(names, "number").groupBy(*pairs, "n")
+    spelt = spelt.agg(F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
+    phrases = spelt.select("lang", F.size("words").alias("size"), F.array_join("words.word", " ").alias("phrase"), "n")
+    single = words.select("lang", F.col("word").isNotNull().cast("int").alias("size"), F.coalesce("word", F.lit("")).alias("phrase"), "n")
+    return cut_lineage(phrases.unionByName(single))
 
 
 def mine_collocations(

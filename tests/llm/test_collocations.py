@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from scorewright.llm.collocations import mine_collocations
+import numpy as np
+
+from scorewright.llm.collocations import _counts, mine_collocations
 
 SCHEMA = "doc_id long, text string, lang string, phrase int, n int"
 
@@ -52,3 +54,10 @@ def test_collocations_match_plain_counts(spark):
 
 def test_no_documents_give_no_collocations(spark):
     assert mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_phrases_with_rare_parts_are_not_counted_however_many_are_frequent():
+    others = np.unique(np.random.default_rng(5).integers(1, 2**63, 5_000_000, dtype=np.uint64))
+    text = np.arange(1, 1001, dtype=np.int32)
+    counted = list(_counts(text, 1, 3, 5, (others, np.ones(len(others), dtype=np.int32))))
+    assert [len(columns[-1]) for columns in counted] == [999]
