@@ -14,16 +14,21 @@ files whose name ends in ``.csv`` are converted; line 1 is the header.
   carry on.
 
 Parsing, type inference and the status table are Spark aggregates over all
-files at once; writing then issues one job per converted file, since every
-file has its own schema.
+files at once. The parsed lines are stored by file, and writing then issues one
+job per converted file, since every file has its own schema; each job reads
+only the lines of its file.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorewright.session import run_dir
+
 # Field texts read as missing values.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "None")
 
@@ -126,6 +131,12 @@ def stem(file_name: str) -> str:
     return file_name.removesuffix(".csv").split("://", 1)[-1].strip("/")
 
 
+def _store_by_file(parsed: DataFrame, folder: str) -> None:
+    """Write the lines of each file to a folder of its own; a large file is shared by several tasks."""
+    lines = parsed.select(F.sha2("file_name", 256).alias("file"), "line_no", "fields").repartitionByRange("file", "line_no")
+    lines.sortWithinPartitions("file", "line_no").write.partitionBy("file").parquet(folder)
+
+
 def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Convert every ``.csv`` file of ``uploads`` under ``out_dir``.
 
@@ -143,6 +154,10 @@ def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, table
     layout: dict[str, list[tuple[int, str, str]]] = {}
     for r in columns.filter(F.col("file_name").isin(good)).collect() if good else []:
         layout.setdefault(r["file_name"], []).append((int(r["idx"]), r["name"], r["type"]))
+    by_file = run_dir(spark, "csv_lines")
+    if good:
+        _store_by_file(parsed, by_file)
+    schema = parsed.select("line_no", "fields").schema
     for f in good:
         cols = sorted(layout.get(f, []))
         names = _unique_names([n for _, n, _ in cols])
@@ -151,7 +166,8 @@ def convert_uploads(spark: SparkSession, uploads: DataFrame, out_dir: str, table
             v = null_token(F.try_element_at(F.col("fields"), F.lit(i + 1)))
             v = F.trim(v) if t != "string" else v
             exprs.append(v.cast(t).alias(name))
-        table = parsed.filter((F.col("file_name") == f) & (F.col("line_no") > 1)).orderBy("line_no").select(*exprs)
+        lines = spark.read.schema(schema).parquet(f"{by_file}/file={hashlib.sha256(f.encode()).hexdigest()}")
+        table = lines.filter(F.col("line_no") > 1).orderBy("line_no").select(*exprs)
         table.write.mode("overwrite").parquet(f"{tables_dir}/{stem(f)}.parquet")
     result = status.select(
         "file_name",

@@ -51,3 +51,17 @@ def test_odd_lines_stay_in_their_file(spark, tmp_path):
     assert sorted(map(tuple, first.collect())) == [(1, "12D"), (2, "7F")]
     second = {r["id"]: r["text"] for r in spark.read.parquet(f"{tmp_path}/tables/b/x.parquet").collect()}
     assert second == {3: 'one "quoted", with\rreturn', None: long}
+
+
+def test_writing_a_file_reads_no_other_files_lines(spark, tmp_path):
+    tasks = []  # run by each conversion; the lines lie in 16 partitions
+    for n in (2, 8):
+        rows = [(f"{k}.csv", line_no, line) for k in range(n) for line_no, line in enumerate(["id,name", "1,a", "2,b"], 1)]
+        uploads = spark.createDataFrame(rows, "file_name string, line_no long, line string").repartition(16)
+        group = f"csv-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        convert_uploads(spark, uploads, f"{tmp_path}/{n}")
+        tracker = spark.sparkContext.statusTracker()
+        stages = [s for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+        tasks.append(sum(info.numTasks for s in set(stages) if (info := tracker.getStageInfo(s)) and info.numCompletedTasks))
+    assert tasks[1] - tasks[0] < 6 * 16
