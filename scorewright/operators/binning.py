@@ -35,6 +35,7 @@ from scorewright.functions.bin_search import grow_tree, optimal_partition
 from scorewright.functions.exact import ceil_share
 from scorewright.functions.ranks import running_totals
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
+from scorewright.sources.sinks import materialize
 
 NUMERIC = "numeric"
 CATEGORICAL = "categorical"
@@ -284,13 +285,14 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
     n_prebins: dict[str, int] = {}
     levels = pd.DataFrame(columns=[f.name for f in _NUMERIC_OUT.fields])
     if numeric:
-        hist = numeric_histogram(df, numeric, params.label, params.round_digits).persist()
+        # Stored, not cached: the plans below read the counts several times, and Spark
+        # finds a cached unpivot for the first of them only and counts again for the others.
+        hist = materialize(numeric_histogram(df, numeric, params.label, params.round_digits))
         units = tree_units(hist, params.max_tree_cells).join(F.broadcast(miss_sdf), "feature", "left")
         # One task per feature: the groups are small but their searches are not,
         # and an explicit count keeps adaptive execution from merging them.
         units = units.repartition(len(numeric), "feature")
         levels = units.groupBy("feature").applyInPandas(_numeric_search_fn(params), _NUMERIC_OUT).toPandas()
-        hist.unpersist()
         for f in numeric:
             lv = levels[levels["feature"] == f]
             n_prebins[f] = int((lv["level"] == "pre").sum())
@@ -309,7 +311,7 @@ def fit_binning(df: DataFrame, params: ScorecardParams = DEFAULT_PARAMS) -> Binn
 
     cat_pre = cat_bins = category_lists = None
     if categorical:
-        cat_hist = categorical_histogram(df, categorical, params.label)
+        cat_hist = materialize(categorical_histogram(df, categorical, params.label))
         cat_pre = prebin_categorical(cat_hist, params.rare_share).persist()
         grouped = (
             cat_pre.groupBy("feature", "prebin")

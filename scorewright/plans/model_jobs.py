@@ -93,8 +93,8 @@ def select_by_p_value(spark: SparkSession, base: str) -> DataFrame:
     return frame(spark, fit.p_selection, PSEL_SCHEMA)
 
 
-def _final(spark: SparkSession, base: str):
-    fm = _matrix(spark, base)
+def _final(spark: SparkSession, base: str, matrix: DataFrame | None = None):
+    fm = _matrix(spark, base) if matrix is None else matrix
     return fm, fit_scorecard(fm, P, until="points")
 
 
@@ -130,9 +130,10 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
     return frame(spark, reports[()], mt.REPORT_SCHEMA)
 
 
-def scorecard_points(spark: SparkSession, base: str) -> DataFrame:
-    """Points per final feature and bin (pdo 20, score 100 at odds 1)."""
-    _, fit = _final(spark, base)
+def scorecard_points(spark: SparkSession, base: str, matrix: DataFrame | None = None) -> DataFrame:
+    """Points per final feature and bin (pdo 20, score 100 at odds 1); ``matrix``
+    is the stored feature matrix of all applicants, if there is one."""
+    _, fit = _final(spark, base, matrix)
     return pt.points_frame(spark, fit.points)
 
 
@@ -228,9 +229,10 @@ def modelling(spark: SparkSession, data_paths: dict[str, str], fe_dir: str, out_
     return ModellingResult(metrics, points, final, f"{out_dir}/state", reports)
 
 
-def _full_run(spark: SparkSession, base: str, job: str, root: str | None = None) -> tuple[str, ModellingResult]:
+def _full_run(spark: SparkSession, base: str, job: str, root: str | None = None,
+              matrix: DataFrame | None = None) -> tuple[str, ModellingResult]:
     root = root or run_dir(spark, job)
-    prepared = run_data_processing(spark, base, f"{root}/data", P)
+    prepared = run_data_processing(spark, base, f"{root}/data", P, matrix)
     train = spark.read.parquet(prepared.paths["x_train"]).join(
         spark.read.parquet(prepared.paths["y_train"]), P.key, "inner")
     feature_engineering(spark, train, f"{root}/features", P)
@@ -278,10 +280,11 @@ def score_applicants(spark: SparkSession, base: str) -> DataFrame:
 def sink_csv_report(spark: SparkSession, base: str) -> DataFrame:
     """Write the metrics row of the train and test splits and the points table
     of the scorecard over all applicants as CSV; return the points file read
-    back with its types."""
-    root, res = _full_run(spark, base, "sink_csv_report")
+    back with its types. Both scorecards take their rows from one feature matrix."""
+    matrix = _matrix(spark, base)
+    root, res = _full_run(spark, base, "sink_csv_report", matrix=matrix)
     sinks.write_csv_report(res.metrics, f"{root}/metrics")
-    sinks.write_csv_report(scorecard_points(spark, base), f"{root}/scorecard_points")
+    sinks.write_csv_report(scorecard_points(spark, base, matrix), f"{root}/scorecard_points")
     return sinks.read_csv_report(spark, f"{root}/scorecard_points", pt.POINTS_SCHEMA)
 
 

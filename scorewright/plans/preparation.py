@@ -56,17 +56,24 @@ class PreparedData:
 
 
 def data_processing_run(spark: SparkSession, base: str, stage_dir: str,
-                        params: ScorecardParams = DEFAULT_PARAMS) -> PreparedData:
-    """Sample, split and build the train and test tables under ``stage_dir``."""
+                        params: ScorecardParams = DEFAULT_PARAMS, all_features: DataFrame | None = None) -> PreparedData:
+    """Sample, split and build the train and test tables under ``stage_dir``.
+
+    ``all_features`` is the feature matrix of all applicants over ``base``, if it is
+    stored already; the sampled applicants' rows then come from it without new rollups.
+    """
     key, label = params.key, params.label
     apps = load_applications(spark, base)
     valid = validate_applications(apps, key, label, quarantine_path=f"{stage_dir}/quarantine_applications")
     split = draw_split(valid, params)
     split.write.mode("overwrite").parquet(f"{stage_dir}/split")
     split = spark.read.parquet(f"{stage_dir}/split")
-    sampled_apps = valid.join(split.select(key, "split"), key, "inner")
-    # Rollups see every history row; one build serves both splits.
-    matrix = ru.feature_matrix(sampled_apps, tb.read_history(spark, base), key)
+    if all_features is None:
+        sampled_apps = valid.join(split.select(key, "split"), key, "inner")
+        # Rollups see every history row; one build serves both splits.
+        matrix = ru.feature_matrix(sampled_apps, tb.read_history(spark, base), key)
+    else:  # keys of valid applicants stand in one row
+        matrix = all_features.join(split.select(key, "split"), key, "inner")
     matrix.write.mode("overwrite").partitionBy("split").parquet(f"{stage_dir}/matrix")
     matrix = spark.read.parquet(f"{stage_dir}/matrix")
     cols = [c for c in matrix.columns if c != "split"]

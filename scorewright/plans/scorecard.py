@@ -15,7 +15,6 @@ Without a stage folder they go to a new folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -29,19 +28,7 @@ from scorewright.operators import points as pt
 from scorewright.operators import selection as sel
 from scorewright.operators import woe as we
 from scorewright.params import DEFAULT_PARAMS, ScorecardParams
-from scorewright.session import run_dir
-
-
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (default: a new folder under the shared
-    checkpoint root) and read it back: later jobs plan against a short lineage
-    and a lost executor re-reads files instead of recomputing."""
-    if path is None:
-        # A fresh folder under the shared checkpoint root; written once, then
-        # read back (a reliable RDD checkpoint would compute the plan twice).
-        path = run_dir(df.sparkSession, "stage_tables", uuid.uuid4().hex)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+from scorewright.sources.sinks import materialize
 
 
 @dataclass

@@ -1,6 +1,8 @@
 """Operators checked against brute force, plain windows or exact round trips,
 on small tables built here (with nulls, repeats and a hot key)."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ from scorewright.functions.ranks import running_totals
 from scorewright.operators import binning as bn
 from scorewright.operators import rollups as ru
 from scorewright.operators import sampling as sm
+from scorewright.params import DEFAULT_PARAMS
 
 
 def test_mean_of_last_n_equals_brute_force(spark):
@@ -122,6 +125,22 @@ def test_categorical_prebins_and_apply(spark):
     assert bn.apply_bins(unseen, bins, ["SK_ID_CURR"]).collect()[0]["cat"] == want
 
 
+def test_binning_reads_its_rows_once_per_count(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = [(i, int(i % 7 == 0), float(i * i), "abc"[i % 3]) for i in range(400)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR bigint, TARGET bigint, AMOUNT double, KIND string")
+    fit = bn.fit_binning(df.mapInPandas(counted, df.schema), replace(DEFAULT_PARAMS, max_tree_cells=50))
+    assert set(fit.bins["feature"]) == {"AMOUNT", "KIND"}
+    assert fit.category_lists.count() > 0
+    assert rows_read.value == 3 * len(rows)  # missing values, numbers, categories
+
+
 def test_population_stability_by_hand(spark):
     # Expected group: bins 0/1 with 50/50 rows; actual group: 80/20.
     rows = [("e", 0)] * 50 + [("e", 1)] * 50 + [("a", 0)] * 80 + [("a", 1)] * 20

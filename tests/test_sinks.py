@@ -1,7 +1,9 @@
 """Stage tables and reports that the jobs leave behind."""
 
 from scorewright.plans import model_jobs
+from scorewright.plans.preparation import build_feature_matrix, data_processing_run
 from scorewright.session import latest_version
+from scorewright.sources import tables as tb
 
 
 def test_parquet_sink_writes_every_stage_table(spark, data_dir):
@@ -32,3 +34,22 @@ def test_scores_come_from_the_stored_scorecard(spark, data_dir, monkeypatch):
     scores = model_jobs.score_applicants(spark, base)
     assert scores.count() == spark.read.parquet(f"{base}/applications.parquet").count()
     assert scores.where("probability > 0 and probability < 1").count() == scores.count()
+
+
+def test_splits_from_a_stored_matrix_equal_those_from_the_history(spark, tmp_path):
+    base = str(tmp_path)
+    applicants = [(i, i % 3 % 2, f"kind {i % 4}") for i in range(60)]
+    applicants += [(7, 0, "repeated key"), (None, 1, "no key"), (90, 5, "bad label")]
+    spark.createDataFrame(applicants, "SK_ID_CURR bigint, TARGET bigint, KIND string").write.parquet(tb.table_path(base, tb.APPLICATIONS))
+    for name, columns in tb.ROLLUP_COLUMNS.items():
+        rows = [(i % 45, *[i * 10 + k for k in range(len(columns) - 1)]) for i in range(200)]
+        spark.createDataFrame(rows, ", ".join(f"{c} bigint" for c in columns)).write.parquet(tb.table_path(base, name))
+    plain = data_processing_run(spark, base, f"{base}/plain")
+    matrix = build_feature_matrix(spark, base)
+    stored = data_processing_run(spark, base, f"{base}/stored", all_features=matrix)
+    assert stored.shapes == plain.shapes
+    for name, path in plain.paths.items():
+        old, new = spark.read.parquet(path), spark.read.parquet(stored.paths[name])
+        assert new.schema == old.schema
+        assert old.count() > 0
+        assert sorted(map(str, new.collect())) == sorted(map(str, old.collect()))
